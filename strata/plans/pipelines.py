@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.context import RunContext
+from strata.context import RunContext, checkpoint_root
 from strata.functions.hashing import row_hash
 from strata.operators import audit, columns, masking, quality
 from strata.operators.aggregate import group_aggregate
@@ -212,6 +212,7 @@ def run_silver(
     try:
         df = source if source is not None else wh.read(src_name)
         annotated, rules = silver_transform(df, spec)
+        checkpoint_root(spark)
         annotated = annotated.checkpoint(eager=True)
         total = annotated.count()
         if total == 0:

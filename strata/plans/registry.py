@@ -114,7 +114,7 @@ def upsert_registry(wh: Warehouse, config: DataFrame, name: str = REGISTRY) -> N
 
 
 def registry_upsert(spark, tables, wh: Warehouse | None = None):
-    wh = wh or Warehouse(spark, work_dir(spark, "registry"), namespace="registry_")
+    wh = wh or Warehouse.scratch(spark, "registry")
     upsert_registry(wh, read_table(spark, tables, "feed_config"))
     return wh.read(REGISTRY)
 

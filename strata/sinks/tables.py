@@ -37,6 +37,15 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, name: str) -> "Warehouse":
+        """A warehouse of its own for one job run: a new folder under the checkpoint root
+        and a unique namespace, so runs in one session never share tables."""
+        from strata.context import work_dir
+
+        token = uuid.uuid4().hex[:8]
+        return cls(spark, work_dir(spark, name), namespace=f"{_ident_part(name)}_{token}_")
+
     # --- naming --------------------------------------------------------------------------
     def _db_table(self, name: str) -> tuple[str, str]:
         parts = name.split(".")
@@ -59,7 +68,7 @@ class Warehouse:
     # --- reading -------------------------------------------------------------------------
     def exists(self, name: str) -> bool:
         db, table = self._db_table(name)
-        return self.spark.catalog.tableExists(table, db)
+        return self.spark.catalog.tableExists(f"`{db}`.`{table}`")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.ident(name))
