@@ -67,3 +67,42 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's files."""
     return f"{checkpoint_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Makes a pure-Python package importable in Python tasks.
+
+    Python UDFs and ``mapInPandas`` functions are pickled by module reference, so the
+    executors must be able to import the package that defines them. Where it is not
+    installed there (no wheel, no ``--py-files``), a zip of it is added to the context
+    once; Spark copies it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+    key = (id(sc._jsc), pkg_dir)
+    if key in _SHIPPED:
+        return
+    top = os.path.basename(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="strata-pkg-"), f"{top}.zip")
+    with zipfile.ZipFile(out, "w") as z:
+        for base, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__" and d != "tests"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.join(top, os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ships the ``strata`` package itself (see ``ship_package``)."""
+    import strata
+
+    ship_package(spark, strata)

@@ -140,13 +140,16 @@ def run_bronze(
     wh: Warehouse,
     landing: src.Landing = src.IDENTITY,
     as_of: dt.date | None = None,
+    audit_wh: Warehouse | None = None,
 ) -> LoadResult:
     """Lands the discovered files in the bronze table and reconciles each file.
 
     No files: nothing is written and no history row is added. On failure every
     discovered file is recorded as Failed with zero counts, one error record is
-    appended, and the error is re-raised.
+    appended, and the error is re-raised. Control tables go to ``audit_wh`` when given
+    (for example a separate control catalog), else next to the target.
     """
+    audit_wh = audit_wh or wh
     ctx = ctx.with_layer("bronze")
     props = (spec.get("source") or {}).get("properties") or spec.get("source") or {}
     dest = _dest(spec)
@@ -163,10 +166,10 @@ def run_bronze(
         loaded_counts = audit.count_by_file(wh.read(target).filter(F.col("run_id") == ctx.run_id))
         recon = audit.reconcile_files(files, read_counts, loaded_counts)
         history = audit.history_rows(recon, ctx, target, mode)
-        _append_history(wh, history, spec)
+        _append_history(audit_wh, history, spec)
         return LoadResult(target, True, history, batch)
     except Exception as e:
-        _record_failure(spark, wh, spec, ctx, e, audit.failed_file_rows(files, ctx, target, mode))
+        _record_failure(spark, audit_wh, spec, ctx, e, audit.failed_file_rows(files, ctx, target, mode))
         raise
     finally:
         files.unpersist()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.context import RunContext
+from strata.context import RunContext, ship_library
 from strata.functions.hashing import row_hash
 from strata.functions.parsing import amount_value, file_name, folder_date, txn_feed, txn_time
 from strata.operators import aggregate, columns, masking
@@ -364,6 +364,7 @@ def _normalize_names(names: pd.Series) -> pd.Series:
 def merchant_name_variants(spark, tables):
     """Spellings per merchant. The Python normaliser runs once per distinct
     (merchant, name), after a map-side-combined count."""
+    ship_library(spark)
     df = _txn(spark, tables).filter(F.col("merchant_id").isNotNull() & F.col("merchant_name").isNotNull())
     names = df.groupBy("merchant_id", "merchant_name").agg(F.count(F.lit(1)).alias("n"))
     names = names.withColumn("norm", _normalize_names("merchant_name"))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.context import ship_library
 from strata.operators.columns import sanitized_names
 from strata.sources.files import IDENTITY, LANDED_CSV_OPTIONS, Landing, with_file_lineage
 
@@ -77,6 +78,7 @@ def probe_first_rows(spark: SparkSession, paths: Sequence[str], sep: str = ",",
                     rows.append(None)
             yield pd.DataFrame({"path": b["path"], "fields": rows})
 
+    ship_library(spark)
     n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
     parts = spark.createDataFrame([(p,) for p in paths], "path string").repartition(n)
     return {r.path: (list(r.fields) if r.fields is not None else None) for r in parts.mapInPandas(probe, schema).collect()}
@@ -122,10 +124,9 @@ def read_split_csv(
     if mode == "no_header":
         return scan(paths, False, columns)
     if mode == "all_header":
-        if columns is not None:
-            return scan(paths, True, columns)
-        df = scan(paths, True, None)
-        return df.toDF(*sanitized_names(df.columns[:-2]), "file_name", "file_path")
+        names = list(columns) if columns is not None else sanitized_names(
+            probe_first_rows(spark, paths[:1], sep, quote).get(paths[0]) or [])
+        return scan(paths, True, names)
     if mode == "one_header":
         firsts = [p for p in paths if is_first_part(p)]
         if not firsts:
