@@ -31,6 +31,21 @@ def rows_per_file(spark: SparkSession, tables: str, raw=RAW_TABLES) -> DataFrame
     return out.groupBy("file_path").agg(F.sum("rows").cast("long").alias("rows"))
 
 
+def scan_by_extension(spark, tables, base: str = "/mnt/raw/prod/osprey/txn/debit/", suffix: str | None = ".csv"):
+    """Files of a feed folder tree whose names end with ``suffix`` (case-sensitive), from
+    the landing listing."""
+    from strata.sources.files import select_by_extension
+
+    listing = read_table(spark, tables, "landed_files")
+    return select_by_extension(listing, base, suffix).select("file_path", "file_name", "file_size", "modified_ts")
+
+
+SCAN_BY_EXTENSION_SQL = (
+    "SELECT file_path, file_name, file_size, modified_ts FROM landed_files "
+    "WHERE starts_with(file_path, '/mnt/raw/prod/osprey/txn/debit/') AND ends_with(file_name, '.csv')"
+)
+
+
 def error_type_summary(spark, tables):
     errors = audit.distinct_errors(read_table(spark, tables, "error_log"))
     return errors.groupBy("layer", "error_type").agg(
