@@ -208,3 +208,34 @@ def silver_merge_txn(spark, tables, split: dt.date = dt.date(2024, 2, 15), repea
     if repeat_second:
         run_silver(spark, spec, RUN, wh, source=second)
     return wh.read(MERGE_TABLE)
+
+
+def _silver_texts_sql(where: str) -> str:
+    cols = ", ".join(
+        f"upper(trim({c}, ' ')) AS {c}" if c in TXN_CODE_COLUMNS else f"trim({c}, ' ') AS {c}" for c in TXN_COLUMNS)
+    return f"SELECT {cols} FROM card_txn_raw WHERE {where}"
+
+
+def _silver_versions_sql(where: str) -> str:
+    tie = ", ".join(f"x.{c} DESC NULLS LAST" for c in TXN_COLUMNS)
+    typed = ", ".join(
+        f"{TXN_TIME_SQL} AS txn_time" if c == "txn_ts" else f"{AMOUNT_VALUE_SQL} AS amount" if c == "amount" else c
+        for c in TXN_COLUMNS)
+    return (
+        f"SELECT {typed} FROM (SELECT x.*, row_number() OVER (PARTITION BY x.txn_id ORDER BY l.modified_ts DESC NULLS LAST, "
+        "(x.status = 'ADJUSTED') DESC NULLS LAST, x.amount DESC NULLS LAST, x.card_number DESC NULLS LAST, "
+        f"{tie}) AS rn FROM ({_silver_texts_sql(where)}) x LEFT JOIN landed_files l USING (file_path) "
+        "WHERE coalesce(x.txn_id, '') <> '') WHERE rn = 1"
+    )
+
+
+_SPLIT_DATE_SQL = (
+    "TRY_CAST(regexp_extract(file_path, '/([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})/[^/]*$', 1) || '-' || "
+    "lpad(regexp_extract(file_path, '/([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})/[^/]*$', 2), 2, '0') || '-' || "
+    "lpad(regexp_extract(file_path, '/([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})/[^/]*$', 3), 2, '0') AS DATE)"
+)
+SILVER_MERGE_TXN_SQL = (
+    f"WITH t AS ({_silver_versions_sql(_SPLIT_DATE_SQL + ' < DATE ' + chr(39) + '2024-02-15' + chr(39))}), "
+    f"s AS ({_silver_versions_sql(_SPLIT_DATE_SQL + ' >= DATE ' + chr(39) + '2024-02-15' + chr(39))}) "
+    "SELECT * FROM s UNION ALL SELECT * FROM t WHERE txn_id NOT IN (SELECT txn_id FROM s)"
+)
