@@ -55,11 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     session must be configured, because executors need storage they all see.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-ckpt-"))
+        else:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-ckpt-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
@@ -106,3 +110,14 @@ def ship_library(spark: SparkSession) -> None:
     import strata
 
     ship_package(spark, strata)
+
+
+def materialize(df, name: str = "stage"):
+    """Writes ``df`` once to a new Parquet folder under the checkpoint root and returns it
+    read back: later actions reuse the written rows instead of re-evaluating the plan,
+    and non-deterministic columns keep one value. The lineage is cut, so a lost executor
+    does not force recomputation from the sources."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -31,14 +31,28 @@ ISSUE = T.StructType([T.StructField("name", T.StringType()), T.StructField("mess
 ISSUES = T.ArrayType(ISSUE)
 
 
-def rules_from_table(df: DataFrame) -> list[dict]:
-    """Enabled rules of a ``quality_rules`` table as rule dicts (a small config table)."""
+def rules_from_table(df: DataFrame, drop_invalid: bool = True) -> list[dict]:
+    """Enabled rules of a ``quality_rules`` table as rule dicts (a small config table).
+
+    Rules that cannot be evaluated (unknown check or severity, missing argument) are left
+    out by default, so one broken configuration row does not stop a load; with
+    ``drop_invalid=False`` they are kept and ``dq_annotate`` rejects them.
+    """
     rows = df.filter(F.col("is_enabled")).collect()
-    return [
+    rules = [
         {"name": r.rule_name, "criticality": r.criticality, "check": r.check_kind,
          "column": r.column_name, "arg": r.arg, "target": r.target_table}
         for r in rows
     ]
+    return [r for r in rules if is_valid(r)] if drop_invalid else rules
+
+
+def is_valid(rule: Mapping) -> bool:
+    try:
+        validate_rules([rule])
+    except ValueError:
+        return False
+    return True
 
 
 def validate_rules(rules: Sequence[Mapping]) -> None:

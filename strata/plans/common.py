@@ -1,5 +1,5 @@
 """Shared pieces of the jobs: table access, the transaction feed's silver values, and
-SQL fragments (DuckDB dialect) that state the same rules for the reference queries."""
+SQL fragments (DuckDB dialect) that state the same rules, for the SQL the tests compare with."""
 
 from __future__ import annotations
 

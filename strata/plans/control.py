@@ -207,3 +207,23 @@ HISTORY_COUNT_CHECK_SQL = (
     "FROM run_history h LEFT JOIN r ON r.file_path = h.source_name "
     "WHERE h.load_stage_name = 'RawToBronze' AND h.load_status = 'Success' AND h.records_succeeded <> coalesce(r.n, 0)"
 )
+
+
+def tracker_duplicate_loads(spark, tables):
+    """Landed files recorded as loaded successfully more than once (a rerun that loaded a
+    file again), with the rows each load recorded."""
+    j = tracked_files(read_table(spark, tables, "landed_files"), read_table(spark, tables, "load_tracker"))
+    ok = j.filter(F.col("load_status") == "SUCCESS")
+    return ok.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("success_loads"),
+        F.sum("row_count").cast("long").alias("rows_recorded"),
+        F.min("load_timestamp").alias("first_load_ts"),
+        F.max("load_timestamp").alias("last_load_ts"),
+    ).filter("success_loads > 1")
+
+
+TRACKER_DUPLICATE_LOADS_SQL = (
+    "SELECT l.file_path, count(*)::BIGINT AS success_loads, sum(t.row_count)::BIGINT AS rows_recorded, "
+    f"min(t.load_timestamp) AS first_load_ts, max(t.load_timestamp) AS last_load_ts FROM {_TRACKED_SQL} "
+    "WHERE t.load_status = 'SUCCESS' GROUP BY l.file_path HAVING count(*) > 1"
+)

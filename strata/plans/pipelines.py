@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.context import RunContext, checkpoint_root
+from strata.context import RunContext, materialize
 from strata.functions.hashing import row_hash
 from strata.operators import audit, columns, masking, quality
 from strata.operators.aggregate import group_aggregate
@@ -204,8 +204,8 @@ def run_silver(
 ) -> LoadResult:
     """Cleans, types and checks a bronze batch, reports failures and loads silver.
 
-    The annotated batch is checkpointed once to the shared checkpoint folder, so the
-    write, the exception records, the summary and the counts do not re-evaluate it. With
+    The annotated batch is written once to the shared checkpoint folder, so the write,
+    the exception records, the summary and the counts do not re-evaluate it. With
     ``quarantine`` only passed rows are loaded. No input records Success with zeros.
     """
     ctx = ctx.with_layer("silver")
@@ -215,8 +215,7 @@ def run_silver(
     try:
         df = source if source is not None else wh.read(src_name)
         annotated, rules = silver_transform(df, spec)
-        checkpoint_root(spark)
-        annotated = annotated.checkpoint(eager=True)
+        annotated = materialize(annotated, "silver-batch")
         total = annotated.count()
         if total == 0:
             recon = audit.reconcile_table(spark, 0, 0)

@@ -239,3 +239,16 @@ SILVER_MERGE_TXN_SQL = (
     f"s AS ({_silver_versions_sql(_SPLIT_DATE_SQL + ' >= DATE ' + chr(39) + '2024-02-15' + chr(39))}) "
     "SELECT * FROM s UNION ALL SELECT * FROM t WHERE txn_id NOT IN (SELECT txn_id FROM s)"
 )
+
+
+def quarantine_rate_by_feed(spark, tables):
+    """Per feed and folder day: annotated silver rows, rows with an error, rows with only
+    warnings, and the share of rows quarantined (any issue)."""
+    _, _, rows = annotated_rows(spark, tables)
+    has_err, has_warn = F.col("dq_errors").isNotNull(), F.col("dq_warnings").isNotNull()
+    out = rows.groupBy(txn_feed("file_path").alias("feed"), folder_date("file_path").alias("folder_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(has_err).alias("error_rows"),
+        F.count_if(~has_err & has_warn).alias("warning_only_rows"),
+        F.count_if(has_err | has_warn).alias("quarantined_rows"))
+    return out.withColumn("quarantine_share", F.col("quarantined_rows") / F.col("rows"))

@@ -61,6 +61,12 @@ class Warehouse:
         db, _ = self._db_table(name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        db, table = self._db_table(name)
+        path = f"{self.root}/{db}.db/_staging/{table}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def _new_location(self, name: str) -> str:
         db, table = self._db_table(name)
         return f"{self.root}/{db}.db/{table}/v-{uuid.uuid4().hex[:12]}"
@@ -134,13 +140,16 @@ class Warehouse:
     ) -> None:
         """``MERGE INTO name USING source ON condition`` as a rewrite of the table.
 
-        An empty source changes nothing. A missing target is created from the source.
+        An empty source changes nothing. A missing target is created from the source. The
+        source is written once to a staging folder first, so the emptiness check, the
+        cardinality check and the merge read the same rows and evaluate its plan once.
         """
         if not self.exists(name):
             if not create_missing:
                 raise ValueError(f"merge target {name} does not exist")
             self._create(source, name)
             return
+        source = self._stage(source, name)
         if source.isEmpty():
             return
         merged = merge_frames(self.read(name), source, condition, update, insert, update_condition, keys)

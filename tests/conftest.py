@@ -54,3 +54,24 @@ def duck(tables):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(tables, f)}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale factors")
+    return path
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_tables):
+    import duckdb
+
+    con = duckdb.connect()
+    for f in sorted(os.listdir(odd_tables)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(odd_tables, f)}')")
+    return con

@@ -175,7 +175,8 @@ def _rule_sql(r) -> str:
 
 
 def _annotated_oracle(duck, tables):
-    rules = [r for r in _table(tables, "quality_rules") if r["is_enabled"]]
+    rules = [r for r in _table(tables, "quality_rules") if r["is_enabled"] and r["criticality"] in ("error", "warn")
+             and (r["arg"] is not None or r["check_kind"] in ("not_null", "not_blank", "unique"))]
     out = []
     for feed in ("credit", "debit", "prepaid"):
         mine = sorted((r for r in rules if r["target_table"] == f"{feed}_txn_raw"), key=lambda r: r["rule_name"])

@@ -109,6 +109,7 @@ def test_fill_nulls_absent_column_fails(spark):
 
 
 def test_mask_same_for_spaced_and_dashed(spark):
+    # Card numbers made up for the test.
     df = spark.createDataFrame([("9000000001428821",), ("9000 0000 0142 8821",), ("9000-0000-0142-8821",), ("123",), (None,)],
                                "card_number string")
     got = [r.card_number for r in masking.mask_columns(df, masking.CARD_NUMBER_MASK).collect()]
@@ -273,6 +274,8 @@ def test_ebcdic_fields(spark):
     df = spark.createDataFrame([(bytearray(rec),)], "record binary")
     r = decode_records(df, layout).first()
     assert (r.name, r.n, r.amt, r.lim, r.d) == ("ACME", 42, decimal.Decimal("-123.45"), -1, dt.date(2024, 2, 29))
+    # Deliberately damaged fields, made up for the test: a blank in the zoned number, an FF
+    # byte in the packed amount, an impossible date.
     bad = spark.createDataFrame([(bytearray(bytes.fromhex("C1C3D4C5" "F0400F42" "00FF345D" "00000001" "F2F0F2F3F0F2F3F0")),)],
                                 "record binary")
     r = decode_records(bad, layout).first()
