@@ -151,6 +151,34 @@ def cast_all_to_string(spark, tables):
     return columns.cast_all_to_string(read_table(spark, tables, "clickstream_raw"))
 
 
+def _ts_text_sql(c: str) -> str:
+    """Spark's text form of a timestamp: seconds, then the fraction without trailing zeros."""
+    return (f"(strftime({c}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({c}) % 1000000 = 0 THEN '' "
+            f"ELSE '.' || rtrim(lpad(CAST(microsecond({c}) % 1000000 AS VARCHAR), 6, '0'), '0') END)")
+
+
+def _struct_text_sql(c: str, fields) -> str:
+    return ("CASE WHEN " + c + " IS NULL THEN NULL ELSE '{' || "
+            + " || ', ' || ".join(f"coalesce({c}.{f}, 'null')" for f in fields) + " || '}' END")
+
+
+def _array_text_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN NULL ELSE '[' || array_to_string(list_transform({c}, lambda x: coalesce(x, 'null')), ', ') || ']' END"
+
+
+def click_text_sql(prefix: str = "") -> str:
+    """The clickstream columns as Spark's text forms, in table order, named ``prefix + name``."""
+    forms = [
+        ("event_id", "CAST(event_id AS VARCHAR)"), ("session_id", "session_id"), ("user_id", "CAST(user_id AS VARCHAR)"),
+        ("event_ts", _ts_text_sql("event_ts")), ("received_ts", _ts_text_sql("received_ts")),
+        ("event_type", "event_type"), ("page_url", "page_url"), ("referrer", "referrer"),
+        ("device", _struct_text_sql("device", ("os", "browser", "app_version"))), ("props", _array_text_sql("props")),
+    ]
+    return ", ".join(f"{e} AS {prefix}{n}" for n, e in forms)
+
+
+CAST_ALL_TO_STRING_SQL = f"SELECT {click_text_sql()}, file_path FROM clickstream_raw"
+
 FILL_DEFAULTS = {"currency": "USD", "country": "ZZ", "memo": ""}
 
 
