@@ -5,8 +5,9 @@ Each job takes a spec dict, a ``RunContext`` and a ``Warehouse``:
 ``source``       ``{type: file, properties: {source_path, format, extension, options,
                  discover: {type: date_hierarchy, last_n_days, end_date}, multi_split,
                  columns, layout, record_length}}`` or ``{type: table, table}``
-``transform``    ``with_columns``, ``standardize``, ``casts``, ``filters``, ``derive``
-                 (after checks), ``select``, ``aggregations: {group_by, metrics}``
+``transform``    silver: ``with_columns``, ``standardize``, quality checks, ``casts``,
+                 ``derive``, ``filters``, ``select`` (in that order); gold: ``filters``,
+                 ``with_columns``, ``aggregations: {group_by, metrics, global}``
 ``data_quality`` rule list (see ``strata.operators.quality``); ``quarantine`` flag
 ``security``     ``{masking: [...]}``, applied before any write
 ``destination``  ``{table, mode: append|overwrite|merge, merge_condition | merge_keys}``
@@ -49,7 +50,17 @@ class LoadResult:
 
 
 def _dest(spec: Mapping) -> Mapping:
-    return spec.get("destination") or spec.get("target") or {}
+    dest = dict(spec.get("destination") or spec.get("target") or {})
+    if not dest.get("table"):
+        raise ValueError("the spec names no destination table")
+    if "merge_keys" not in dest and spec.get("merge_keys"):
+        dest["merge_keys"] = spec["merge_keys"]
+    return dest
+
+
+def _source_table(spec: Mapping) -> str:
+    source = spec.get("source") or {}
+    return (source.get("properties") or {}).get("table") or source.get("table") or "dataframe"
 
 
 def _append_history(wh: Warehouse, rows: DataFrame, spec: Mapping) -> None:
@@ -189,6 +200,7 @@ def silver_transform(df: DataFrame, spec: Mapping) -> tuple[DataFrame, list]:
         out = quality.dq_annotate(out, rules, scope)
     out = columns.cast_columns(out, t.get("casts") or [], strict=bool(t.get("strict_casts")))
     out = columns.with_columns(out, t.get("derive") or [])
+    out = columns.filter_rows(out, t.get("filters") or [])
     if t.get("select"):
         out = columns.select_columns(out, list(t["select"]) + (["dq_errors", "dq_warnings"] if rules else []))
     return out, rules
@@ -211,7 +223,7 @@ def run_silver(
     ctx = ctx.with_layer("silver")
     dest = _dest(spec)
     target, mode = dest["table"], dest.get("mode", "append")
-    src_name = (spec.get("source") or {}).get("table", "dataframe")
+    src_name = _source_table(spec)
     try:
         df = source if source is not None else wh.read(src_name)
         annotated, rules = silver_transform(df, spec)
@@ -256,7 +268,7 @@ def run_gold(
     ctx = ctx.with_layer("gold")
     dest = _dest(spec)
     target, mode = dest["table"], dest.get("mode", "overwrite")
-    src_name = (spec.get("source") or {}).get("table", "dataframe")
+    src_name = _source_table(spec)
     try:
         df = source if source is not None else wh.read(src_name)
         t = spec.get("transform") or {}
