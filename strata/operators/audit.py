@@ -56,10 +56,11 @@ def count_by_file(df: DataFrame, column: str = "file_path") -> DataFrame:
     return df.groupBy(F.col(column).alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def reconcile_table(spark: SparkSession, records_total: int, records_succeeded: int) -> DataFrame:
-    """One row: batch rows against rows the run wrote."""
+def reconcile_table(spark: SparkSession, records_total: int, records_succeeded: int, records_rejected: int = 0) -> DataFrame:
+    """One row: batch rows against rows the run wrote (plus rows it rejected on purpose)."""
+    ok = records_total == records_succeeded + records_rejected
     return spark.createDataFrame(
-        [(records_total, records_succeeded, "Success" if records_total == records_succeeded else "Failed")],
+        [(records_total, records_succeeded, "Success" if ok else "Failed")],
         "records_total bigint, records_succeeded bigint, load_status string",
     )
 

@@ -227,8 +227,12 @@ def run_silver(
     try:
         df = source if source is not None else wh.read(src_name)
         annotated, rules = silver_transform(df, spec)
-        annotated = materialize(annotated, "silver-batch")
-        total = annotated.count()
+        flagged = (F.col("dq_errors").isNotNull() | F.col("dq_warnings").isNotNull()) if rules else F.lit(False)
+        obs = Observation()
+        annotated = materialize(annotated.observe(obs, F.count(F.lit(1)).alias("rows"),
+                                                  F.count_if(flagged).alias("flagged")), "silver-batch")
+        metrics = obs.get
+        total, n_flagged = int(metrics.get("rows", 0)), int(metrics.get("flagged", 0))
         if total == 0:
             recon = audit.reconcile_table(spark, 0, 0)
             history = audit.history_rows(recon, ctx, target, mode, source=F.lit(src_name))
@@ -237,16 +241,15 @@ def run_silver(
         passed, quarantined = (quality.dq_split(annotated) if rules else (annotated, annotated.limit(0)))
         load = passed if spec.get("quarantine") else annotated
         written = write_batch(wh, load, dest)
-        if rules:
+        if rules and n_flagged:
             mask = (spec.get("security") or {}).get("masking") or []
             exc = quality.dq_exceptions(masking.mask_columns(quarantined, mask), ctx, target)
-            if not quarantined.isEmpty():
-                wh.append(exc, spec.get("audit", {}).get("exception_table", EXCEPTION_TABLE))
-                summary = quality.dq_summary_report(annotated, rules, ctx, target)
-                wh.append(summary, spec.get("audit", {}).get("summary_table", SUMMARY_TABLE))
+            wh.append(exc, spec.get("audit", {}).get("exception_table", EXCEPTION_TABLE))
+            summary = quality.dq_summary_report(annotated, rules, ctx, target)
+            wh.append(summary, spec.get("audit", {}).get("summary_table", SUMMARY_TABLE))
         succeeded = wh.read(target).count() if whole_table else written
-        rejected = total - load.count() if spec.get("quarantine") else 0
-        recon = audit.reconcile_table(spark, total, succeeded)
+        rejected = total - written if spec.get("quarantine") else 0
+        recon = audit.reconcile_table(spark, total, succeeded, 0 if whole_table else rejected)
         history = audit.history_rows(recon, ctx, target, mode, source=F.lit(src_name), rejected=F.lit(rejected))
         _append_history(wh, history, spec)
         return LoadResult(target, True, history, annotated)

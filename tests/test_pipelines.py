@@ -65,7 +65,7 @@ def test_silver_quarantine_and_failures(spark):
     assert sorted((r.col_a, r.col_b) for r in rows) == [("a", 1), ("c", None)]
     assert wh.read("control.dq_exceptions").count() == 1
     hist = wh.read(HISTORY_TABLE).first()
-    assert (hist.records_total, hist.records_succeeded, hist.records_rejected) == (3, 2, 1)
+    assert (hist.records_total, hist.records_succeeded, hist.records_rejected, hist.load_status) == (3, 2, 1, "Success")
     bad = _silver_spec([{"name": "r", "criticality": "error", "check": "not_null", "column": "no_such"}])
     with pytest.raises(ValueError):
         run_silver(spark, bad, CTX, wh, source=df)
