@@ -252,3 +252,20 @@ def quarantine_rate_by_feed(spark, tables):
         F.count_if(~has_err & has_warn).alias("warning_only_rows"),
         F.count_if(has_err | has_warn).alias("quarantined_rows"))
     return out.withColumn("quarantine_share", F.col("quarantined_rows") / F.col("rows"))
+
+
+def exception_records_by_rule(spark, tables):
+    """Per rule and severity: quarantined rows and distinct files, read back from the
+    exception table's semi-structured records."""
+    wh, _, _ = annotated_rows(spark, tables)
+    exc = wh.read(EXCEPTION_TABLE)
+    issues = "array<struct<name: string, message: string>>"
+    rec = F.col("exception_record")
+    both = F.concat(
+        F.transform(F.coalesce(F.try_variant_get(rec, "$.dq_errors", issues), F.array().cast(issues)),
+                    lambda x: F.struct(F.lit("error").alias("severity"), x["name"].alias("rule"))),
+        F.transform(F.coalesce(F.try_variant_get(rec, "$.dq_warnings", issues), F.array().cast(issues)),
+                    lambda x: F.struct(F.lit("warn").alias("severity"), x["name"].alias("rule"))))
+    flat = exc.select(F.try_variant_get(rec, "$.file_path", "string").alias("file_path"), F.explode(both).alias("i"))
+    return flat.groupBy(F.col("i.rule").alias("rule_name"), F.col("i.severity").alias("severity")).agg(
+        F.count(F.lit(1)).alias("quarantined_rows"), F.countDistinct("file_path").alias("files"))

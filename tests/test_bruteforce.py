@@ -257,3 +257,15 @@ def test_row_preserving_jobs(spark, tables, name):
     assert df.count() == spark.read.parquet(os.path.join(tables, f"{base}.parquet")).count()
     if name == "tag_load":
         assert df.select("__bronze_load_ts").distinct().count() == 1
+
+
+def test_exception_records_by_rule_matches_annotations(spark, tables):
+    rows = silver.silver_refine_txn(spark, tables).collect()
+    want = collections.defaultdict(lambda: [0, set()])
+    for r in rows:
+        for sev, items in (("error", r.dq_errors), ("warn", r.dq_warnings)):
+            for i in items or ():
+                want[(i.name, sev)][0] += 1
+                want[(i.name, sev)][1].add(r.file_path)
+    got = {(r.rule_name, r.severity): (r.quarantined_rows, r.files) for r in silver.exception_records_by_rule(spark, tables).collect()}
+    assert got == {k: (n, len(f)) for k, (n, f) in want.items()}
