@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.context import RunContext, work_dir
-from strata.functions.parsing import amount_value, folder_date, txn_feed, txn_time
+from strata.context import RunContext
+from strata.functions.parsing import folder_date, txn_feed, txn_time
 from strata.operators import quality
 from strata.operators.aggregate import dedup_by_key, union_by_name
 from strata.plans.common import (
