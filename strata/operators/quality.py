@@ -109,14 +109,18 @@ def dq_annotate(df: DataFrame, rules: Sequence[Mapping], scope: Column | None =
         return df
     validate_rules(rules)
     rules = sorted(rules, key=lambda r: (r["name"], r["check"], r.get("column") or ""))
-    base, flags = df, {}
+    base, flags = (df.withColumn("__scope", scope) if scope is not None else df), {}
+    scoped = scope is not None
     for i, col in enumerate(sorted({r["column"] for r in rules if r["check"] == "unique"})):
+        # Repeats are counted within a scope (a feed), where the rule applies.
         flag = f"__dup{i}"
-        dup_keys = (
-            df.filter(q(col).isNotNull()).groupBy(q(col).alias("__k")).count()
-            .filter("count > 1").select(F.col("__k"), F.lit(True).alias(flag))
-        )
-        base = base.join(dup_keys, base[col].eqNullSafe(dup_keys["__k"]), "left").drop("__k")
+        keys = ([F.col("__scope").alias("__dscope")] if scoped else []) + [q(col).alias("__k")]
+        dup_keys = (base.filter(q(col).isNotNull()).groupBy(*keys).count().filter("count > 1")
+                    .drop("count").withColumn(flag, F.lit(True)))
+        cond = base[col].eqNullSafe(dup_keys["__k"])
+        if scoped:
+            cond = cond & base["__scope"].eqNullSafe(dup_keys["__dscope"])
+        base = base.join(dup_keys, cond, "left").drop("__k", "__dscope")
         flags[col] = F.col(flag)
 
     def issues(criticality: str) -> Column:
@@ -126,7 +130,7 @@ def dq_annotate(df: DataFrame, rules: Sequence[Mapping], scope: Column | None =
                 continue
             cond = failed(r, base, flags.get(r.get("column")))
             if scope is not None and r.get("target"):
-                cond = cond & (scope == F.lit(r["target"]))
+                cond = cond & (F.col("__scope") == F.lit(r["target"]))
             items.append(F.when(cond, F.struct(F.lit(r["name"]).alias("name"), F.lit(r["check"]).alias("message"))))
         if not items:
             return F.lit(None).cast(ISSUES)
@@ -134,7 +138,7 @@ def dq_annotate(df: DataFrame, rules: Sequence[Mapping], scope: Column | None =
         return F.when(F.size(arr) > 0, arr).cast(ISSUES)
 
     out = base.withColumns({"dq_errors": issues("error"), "dq_warnings": issues("warn")})
-    return out.drop(*[f"__dup{i}" for i in range(len(flags))])
+    return out.drop(*[f"__dup{i}" for i in range(len(flags))], *(["__scope"] if scoped else []))
 
 
 def dq_split(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:

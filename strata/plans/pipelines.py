@@ -213,9 +213,14 @@ def run_silver(
     wh: Warehouse,
     source: DataFrame | None = None,
     whole_table: bool = False,
+    checked: bool = False,
 ) -> LoadResult:
     """Cleans, types and checks a bronze batch, reports failures and loads silver.
 
+    ``checked`` marks a ``source`` that already went through ``silver_transform`` and was
+    written once (for example one slice of a batch checked for several feeds together);
+    its rows are loaded and reported as they are.
+
     The annotated batch is written once to the shared checkpoint folder, so the write,
     the exception records, the summary and the counts do not re-evaluate it. With
     ``quarantine`` only passed rows are loaded. No input records Success with zeros.
@@ -226,13 +231,20 @@ def run_silver(
     src_name = _source_table(spec)
     try:
         df = source if source is not None else wh.read(src_name)
-        annotated, rules = silver_transform(df, spec)
+        if checked:
+            annotated, rules = df, list(spec.get("data_quality") or [])
+        else:
+            annotated, rules = silver_transform(df, spec)
         flagged = (F.col("dq_errors").isNotNull() | F.col("dq_warnings").isNotNull()) if rules else F.lit(False)
-        obs = Observation()
-        annotated = materialize(annotated.observe(obs, F.count(F.lit(1)).alias("rows"),
-                                                  F.count_if(flagged).alias("flagged")), "silver-batch")
-        metrics = obs.get
-        total, n_flagged = int(metrics.get("rows", 0)), int(metrics.get("flagged", 0))
+        if checked:
+            m = annotated.agg(F.count(F.lit(1)).alias("rows"), F.count_if(flagged).alias("flagged")).first()
+            total, n_flagged = int(m["rows"]), int(m["flagged"] or 0)
+        else:
+            obs = Observation()
+            annotated = materialize(annotated.observe(obs, F.count(F.lit(1)).alias("rows"),
+                                                      F.count_if(flagged).alias("flagged")), "silver-batch")
+            metrics = obs.get
+            total, n_flagged = int(metrics.get("rows", 0)), int(metrics.get("flagged", 0))
         if total == 0:
             recon = audit.reconcile_table(spark, 0, 0)
             history = audit.history_rows(recon, ctx, target, mode, source=F.lit(src_name))

@@ -57,13 +57,23 @@ def txn_silver_spec(feed: str, rules: Sequence[dict], mode: str = "append", quar
 
 def refine_feeds(spark: SparkSession, txn: DataFrame, rules_table: DataFrame, wh: Warehouse, ctx: RunContext = RUN,
                  quarantine: bool = False, feeds: Sequence[str] = TXN_FEEDS):
-    """One silver run per feed; returns the annotated batches and the specs used."""
+    """One silver load per feed. All feeds are checked in one pass (each rule applies to
+    its own feed, repeats are counted within a feed) and written once; each feed's load
+    then starts from its slice. Returns (feed, spec, result) per feed."""
+    from strata.context import materialize
+    from strata.plans.pipelines import silver_transform
+
+    specs = {f: txn_silver_spec(f, feed_rules(rules_table, f), quarantine=quarantine) for f in feeds}
+    combined = txn_silver_spec("all", [r for f in feeds for r in specs[f]["data_quality"]], quarantine=quarantine)
+    combined["rule_scope"] = "__rule_table"
+    combined["transform"]["with_columns"] = [
+        {"name": "__rule_table", "expr": F.concat(txn_feed("file_path"), F.lit("_txn_raw"))}]
+    annotated, _ = silver_transform(txn.filter(txn_feed("file_path").isin(list(feeds))), combined)
+    annotated = materialize(annotated, "silver-feeds")
     results = []
     for feed in feeds:
-        rules = feed_rules(rules_table, feed)
-        spec = txn_silver_spec(feed, rules, quarantine=quarantine)
-        batch = txn.filter(txn_feed("file_path") == feed)
-        results.append((feed, spec, run_silver(spark, spec, ctx, wh, source=batch)))
+        batch = annotated.filter(txn_feed("file_path") == feed)
+        results.append((feed, specs[feed], run_silver(spark, specs[feed], ctx, wh, source=batch, checked=True)))
     return results
 
 
