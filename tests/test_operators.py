@@ -327,3 +327,14 @@ def test_csv_null_and_empty(spark, tmp_path):
     _write(tmp_path / "n_1.csv", '"a","b"\n"1",\n"","x ""q"" y"\n')
     rows = read_split_csv(spark, [str(tmp_path / "n_1.csv")], "all_header").orderBy("b").collect()
     assert [(r.a, r.b) for r in rows] == [("1", None), ("", 'x "q" y')]
+
+
+def test_fixed_width_fields_and_scan_formats(spark, tmp_path):
+    _write(tmp_path / "t.txt", "AB12345xyz\nCD67890\n")
+    lines = src.scan_text(spark, [str(tmp_path / "t.txt")])
+    got = sorted(tuple(r) for r in src.fixed_width(lines, [("code", 1, 2), ("num", 3, 5), ("rest", 8, 3)])
+                 .select("code", "num", "rest", "file_name").collect())
+    assert got == [("AB", "12345", "xyz", "t.txt"), ("CD", "67890", "", "t.txt")]
+    assert src.scan_files(spark, [], "csv") is None
+    with pytest.raises(ValueError):
+        src.scan_files(spark, [str(tmp_path / "t.txt")], "avro")
