@@ -338,3 +338,11 @@ def test_fixed_width_fields_and_scan_formats(spark, tmp_path):
     assert src.scan_files(spark, [], "csv") is None
     with pytest.raises(ValueError):
         src.scan_files(spark, [str(tmp_path / "t.txt")], "avro")
+
+
+def test_glob_pattern_escapes_regex_characters(spark):
+    df = spark.createDataFrame([("a+b_1.csv",), ("aab_1.csv",), ("x(1).dat",), ("x1.dat",)], "n string")
+    pats = {"a+b*.csv": ["a+b_1.csv"], "x(*).dat": ["x(1).dat"]}
+    for pat, want in pats.items():
+        got = [r.n for r in df.filter(F.regexp_like("n", glob_to_regex(F.lit(pat)))).collect()]
+        assert got == want
