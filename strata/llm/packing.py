@@ -7,7 +7,8 @@ made from that histogram alone, however large the corpus, by a linear grouping s
 1. large lengths fall into groups of equal size and are rounded up to their group's longest;
 2. the best mix of configurations of these few sizes is a linear program, solved by
    generating configurations one at a time;
-3. the real lengths take the places of the rounded ones;
+3. the real lengths take the places of the rounded ones, and a configuration that then
+   leaves more than a few tokens free is given up;
 4. everything else is placed best fit first, longest first, into the room that is left.
 
 The plan says where the first, second, ... piece of each length goes. Pieces are numbered
@@ -31,6 +32,8 @@ from strata.plans.common import read_table
 
 CAPACITY = 2048
 GROUPS = 40
+#: Tokens that a configuration may leave free once it holds real lengths.
+SLACK = 8
 PLAN_SCHEMA = "length int, first long, n long, first_sequence long, per_sequence long, base long"
 
 
@@ -79,7 +82,7 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
     return [(basis[:, k].astype(int), int(amount[k] + 1e-6)) for k in range(n) if cost[k] and amount[k] + 1e-6 >= 1]
 
 
-def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, groups: int = GROUPS) -> list[tuple[int, ...]]:
+def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, groups: int = GROUPS, slack: int = SLACK) -> list[tuple[int, ...]]:
     """Places for ``counts[length]`` pieces of every length up to ``capacity``.
 
     Rows are ``(length, first, n, first_sequence, per_sequence, base)``: piece number
@@ -104,26 +107,31 @@ def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, groups: int = G
             members.setdefault(int(g), []).append(length)
         lists = list(members.values())
         sizes, demand = np.array([m[0] for m in lists]), np.array([left[m].sum() for m in lists])
+        free = left.copy()
         for uses, n in configurations(sizes, demand, capacity):
-            runs = [(sequences, n, 0)]
-            sequences += n
+            runs: list[tuple[int, tuple[int, ...]]] = [(n, ())]
             for g in np.repeat(np.arange(len(lists)), uses):
                 filled = []
-                for first, many, used in runs:
+                for many, held in runs:
                     while many and lists[g]:
                         length = lists[g][0]
-                        some = int(min(many, left[length]))
+                        some = int(min(many, free[length]))
                         if some:
-                            place(length, some, first, 1, used)
-                            filled.append((first, some, used + length))
-                            first, many = first + some, many - some
-                        if not left[length]:
+                            filled.append((some, (*held, length)))
+                        free[length] -= some
+                        many -= some
+                        if not free[length]:
                             lists[g].pop(0)
                     if many:
-                        filled.append((first, many, used))
+                        filled.append((many, held))
                 runs = filled
-            for first, many, used in runs:
-                rooms[capacity - used].append((first, many))
+            for many, held in runs:
+                if capacity - sum(held) > slack:
+                    continue
+                for k, length in enumerate(held):
+                    place(length, many, sequences, 1, sum(held[:k]))
+                rooms[capacity - sum(held)].append((sequences, many))
+                sequences += many
     for length in range(capacity, 0, -1):
         while left[length]:
             room = next((r for r in range(length, capacity + 1) if rooms[r]), None)
