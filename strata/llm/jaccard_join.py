@@ -193,12 +193,13 @@ def verified(docs: DataFrame, candidates: DataFrame, words: int, threshold: floa
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, row_key, class_id, n_links`` for every row of ``docs (doc_id, text)``.
+    """``doc_id, row_key, group_key, class_id, n_links`` for every row of ``docs (doc_id, text)``.
 
     ``class_id`` is the smallest ``doc_id`` that is reached over links, ``n_links`` the number
     of other documents with the least similarity, copies included. A text of fewer words
     than an n-gram is one n-gram. Null texts and texts without words have no links: their
-    class is their own id. ``row_key`` is ``xxhash64(doc_id, text)``.
+    class is their own id. ``row_key`` is ``xxhash64(doc_id, text)``; ``group_key`` tells
+    classes apart even where ids are null.
     """
     signed = materialize(signatures(docs, words, threshold), "signatures")
     classes = materialize(signed.groupBy("class").agg(
@@ -213,20 +214,20 @@ def similar_documents(docs: DataFrame, words: int = WORDS, threshold: float = TH
              .join(near.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")))
     names = whole.groupBy("component").agg(F.min("first_id").alias("class_id"))
     known = whole.join(names, "component").select(
-        "class", "class_id", F.when(F.col("grams") > 0, F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).otherwise(0).alias("n_links"))
-    return signed.select("doc_id", "row_key", "class").join(known, "class").select("doc_id", "row_key", "class_id", "n_links")
+        "class", F.col("component").alias("group_key"), "class_id", F.when(F.col("grams") > 0, F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).otherwise(0).alias("n_links"))
+    return signed.select("doc_id", "row_key", "class").join(known, "class").drop("class")
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each class of similar documents, the one with the smallest id;
     texts without words all stay."""
-    found = similar_documents(docs)
-    first = F.min(F.struct("doc_id", "row_key")).alias("first")
-    kept = found.groupBy("class_id").agg(first).select(F.col("first.row_key").alias("kept_key"))
-    key = F.xxhash64(docs["doc_id"], docs["text"])
-    return docs.join(kept, key == F.col("kept_key"), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    kept = similar_documents(docs).groupBy("group_key").agg(first).select(F.col("first.row_key").alias("kept_key"))
+    keyed = docs.withColumn("kept_key", F.xxhash64("doc_id", "text"))
+    # A row that repeats as a whole has one key.
+    return keyed.join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:
     """The class of similar documents and the number of links of every document."""
-    return similar_documents(read_table(spark, tables, "documents")).drop("row_key")
+    return similar_documents(read_table(spark, tables, "documents")).drop("row_key", "group_key")
