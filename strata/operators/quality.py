@@ -16,6 +16,7 @@ for ``unique`` rules, one aggregate joined back on the key.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ from strata.context import RunContext
 from strata.functions.parsing import amount_value
 from strata.operators.columns import q
 
+logger = logging.getLogger(__name__)
+
 CHECKS = ("not_null", "not_blank", "in_list", "in_range", "regex", "sql", "unique")
 ISSUE = T.StructType([T.StructField("name", T.StringType()), T.StructField("message", T.StringType())])
 ISSUES = T.ArrayType(ISSUE)
@@ -35,8 +38,8 @@ def rules_from_table(df: DataFrame, drop_invalid: bool = True) -> list[dict]:
     """Enabled rules of a ``quality_rules`` table as rule dicts (a small config table).
 
     Rules that cannot be evaluated (unknown check or severity, missing argument) are left
-    out by default, so one broken configuration row does not stop a load; with
-    ``drop_invalid=False`` they are kept and ``dq_annotate`` rejects them.
+    out with a warning that names them, so one broken configuration row does not stop a
+    load; with ``drop_invalid=False`` they are kept and ``dq_annotate`` rejects them.
     """
     rows = df.filter(F.col("is_enabled")).collect()
     rules = [
@@ -44,7 +47,12 @@ def rules_from_table(df: DataFrame, drop_invalid: bool = True) -> list[dict]:
          "column": r.column_name, "arg": r.arg, "target": r.target_table}
         for r in rows
     ]
-    return [r for r in rules if is_valid(r)] if drop_invalid else rules
+    if not drop_invalid:
+        return rules
+    invalid = [r for r in rules if not is_valid(r)]
+    if invalid:
+        logger.warning("quality rules that cannot be evaluated: %s", sorted(f"{r['target']}: {r['name']}" for r in invalid))
+    return [r for r in rules if r not in invalid]
 
 
 def is_valid(rule: Mapping) -> bool:
@@ -94,7 +102,7 @@ def failed(rule: Mapping, df: DataFrame, dup_flag: Column | None = None) -> Colu
         v = _numeric(c, dtype)
         return F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False))
     if check == "regex":
-        return F.coalesce(~c.cast("string").rlike(f"^(?:{arg})$"), F.lit(False))
+        return F.coalesce(~c.cast("string").rlike(rf"\A(?:{arg})\z"), F.lit(False))
     if check == "unique":
         return F.coalesce(dup_flag, F.lit(False))
     raise ValueError(f"unknown check {check!r}")

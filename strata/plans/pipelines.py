@@ -235,6 +235,8 @@ def run_silver(
             annotated, rules = df, list(spec.get("data_quality") or [])
         else:
             annotated, rules = silver_transform(df, spec)
+        # The rules have seen the clear values; nothing that is written or staged does.
+        annotated = masking.mask_columns(annotated, (spec.get("security") or {}).get("masking") or [])
         flagged = (F.col("dq_errors").isNotNull() | F.col("dq_warnings").isNotNull()) if rules else F.lit(False)
         if checked:
             m = annotated.agg(F.count(F.lit(1)).alias("rows"), F.count_if(flagged).alias("flagged")).first()
@@ -254,8 +256,7 @@ def run_silver(
         load = passed if spec.get("quarantine") else annotated
         written = write_batch(wh, load, dest)
         if rules and n_flagged:
-            mask = (spec.get("security") or {}).get("masking") or []
-            exc = quality.dq_exceptions(masking.mask_columns(quarantined, mask), ctx, target)
+            exc = quality.dq_exceptions(quarantined, ctx, target)
             wh.append(exc, spec.get("audit", {}).get("exception_table", EXCEPTION_TABLE))
             summary = quality.dq_summary_report(annotated, rules, ctx, target)
             wh.append(summary, spec.get("audit", {}).get("summary_table", SUMMARY_TABLE))

@@ -138,11 +138,16 @@ REGISTRY_UPSERT_SQL = (
 
 # --- routing --------------------------------------------------------------------------
 
-def route(files: DataFrame, registry: DataFrame, env: str = "prod") -> DataFrame:
+def route(files: DataFrame, registry: DataFrame, env: str = "prod", category: str | None = None,
+          subcategory: str | None = None) -> DataFrame:
     """(file, feed) matches: the file sits in a Y/M/D folder directly under the feed's
     source path and its name matches the feed's pattern in full (case-sensitive, ``*``
-    any characters)."""
-    feeds = registry.filter((F.col("env") == env) & F.col("is_active")).select(
+    any characters). ``category`` and ``subcategory`` choose some of the feeds."""
+    chosen = (F.col("env") == env) & F.col("is_active")
+    for name, value in (("category", category), ("subcategory", subcategory)):
+        if value is not None:
+            chosen = chosen & (F.col(name) == value)
+    feeds = registry.filter(chosen).select(
         "lob", "category", "subcategory", "file_pattern",
         F.when(F.col("source_path").endswith("/"), F.col("source_path"))
         .otherwise(F.concat("source_path", F.lit("/"))).alias("prefix"),
@@ -184,25 +189,30 @@ def unloaded(routed: DataFrame, tracker: DataFrame) -> DataFrame:
 def pending(
     routed: DataFrame,
     tracker: DataFrame,
-    as_of: dt.date = dt.date(2024, 3, 31),
+    as_of: dt.date | None = None,
     window_days: int = 7,
     file_name: str | None = None,
     begin_date: dt.date | None = None,
     end_date: dt.date | None = None,
 ) -> DataFrame:
-    """Routed, unloaded files: by exact ``file_name``, else in ``begin_date..end_date``,
-    else in the last ``window_days`` folder days up to ``as_of``."""
+    """Routed, unloaded files: by exact ``file_name``, else from ``begin_date`` and up to
+    ``end_date`` (either may be left out), else in the last ``window_days`` folder days up
+    to ``as_of``, which is today if not given."""
     out = unloaded(routed, tracker)
     if file_name is not None:
         return out.filter(F.regexp_extract("file_path", r"([^/]*)$", 1) == file_name)
-    if begin_date is None or end_date is None:
-        begin_date, end_date = as_of - dt.timedelta(days=window_days - 1), as_of
-    return out.filter(F.col("folder_date").between(F.lit(begin_date), F.lit(end_date)))
+    if begin_date is None and end_date is None:
+        end_date = as_of or dt.date.today()
+        begin_date = end_date - dt.timedelta(days=window_days - 1)
+    if begin_date is not None:
+        out = out.filter(F.col("folder_date") >= F.lit(begin_date))
+    return out.filter(F.col("folder_date") <= F.lit(end_date)) if end_date is not None else out
 
 
-def pending_files(spark, tables, **params):
+def pending_files(spark, tables, as_of: dt.date = dt.date(2024, 3, 31), **params):
+    """Files still to load in the week up to ``as_of``, by default the tables' last day."""
     routed = route_files(spark, tables)
-    return pending(routed, read_table(spark, tables, "load_tracker"), **params).select(
+    return pending(routed, read_table(spark, tables, "load_tracker"), as_of, **params).select(
         "file_path", "lob", "category", "subcategory", "folder_date")
 
 

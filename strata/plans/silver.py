@@ -199,8 +199,8 @@ def silver_versions(txn: DataFrame, files: DataFrame) -> DataFrame:
     texts = txn_texts(txn).filter(F.coalesce(F.col("txn_id"), F.lit("")) != "")
     ts = files.select("file_path", F.col("modified_ts").alias("__file_ts"))
     keyed = texts.join(ts, "file_path", "left")
-    best = dedup_by_key(keyed, ["txn_id"], [F.col("__file_ts"), F.col("status") == "ADJUSTED", F.col("amount"),
-                                            F.col("card_number")]).drop("__file_ts")
+    best = dedup_by_key(keyed, ["txn_id"], [F.col("__file_ts"), F.coalesce(F.col("status") == "ADJUSTED", F.lit(False)),
+                                            F.col("amount"), F.col("card_number")]).drop("__file_ts")
     return txn_typed(best)
 
 
@@ -233,7 +233,7 @@ def _silver_versions_sql(where: str) -> str:
         for c in TXN_COLUMNS)
     return (
         f"SELECT {typed} FROM (SELECT x.*, row_number() OVER (PARTITION BY x.txn_id ORDER BY l.modified_ts DESC NULLS LAST, "
-        "(x.status = 'ADJUSTED') DESC NULLS LAST, x.amount DESC NULLS LAST, x.card_number DESC NULLS LAST, "
+        "coalesce(x.status = 'ADJUSTED', false) DESC, x.amount DESC NULLS LAST, x.card_number DESC NULLS LAST, "
         f"{tie}) AS rn FROM ({_silver_texts_sql(where)}) x LEFT JOIN landed_files l USING (file_path) "
         "WHERE coalesce(x.txn_id, '') <> '') WHERE rn = 1"
     )

@@ -44,7 +44,7 @@ DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM card_txn_raw"
 def version_order(df: DataFrame, file_ts: str = "file_ts"):
     """Sort keys of a transaction's versions, greatest first: latest file, then an
     ADJUSTED correction, then the greatest amount text."""
-    return [F.col(file_ts), F.col("status") == "ADJUSTED", F.col("amount")]
+    return [F.col(file_ts), F.coalesce(F.col("status") == "ADJUSTED", F.lit(False)), F.col("amount")]
 
 
 def latest_versions(txn: DataFrame, files: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def dedup_by_key(spark, tables):
 _TIE_BREAK = ", ".join(f"c.{c} DESC NULLS LAST" for c in TXN_COLUMNS)
 LATEST_VERSIONS_SQL_TEMPLATE = (
     "SELECT {cols} FROM (SELECT c.*, row_number() OVER (PARTITION BY trim(c.txn_id, ' ') "
-    "ORDER BY l.modified_ts DESC NULLS LAST, (c.status = 'ADJUSTED') DESC NULLS LAST, "
+    "ORDER BY l.modified_ts DESC NULLS LAST, coalesce(c.status = 'ADJUSTED', false) DESC, "
     "c.amount DESC NULLS LAST, " + _TIE_BREAK + ") AS rn "
     "FROM (SELECT * FROM card_txn_raw WHERE {where}) c LEFT JOIN landed_files l USING (file_path) "
     "WHERE trim(c.txn_id, ' ') <> '') WHERE rn = 1"

@@ -6,15 +6,16 @@ Header modes:
 - ``all_header``: every part starts with the header line.
 - ``one_header``: only the ``_1`` parts (suffix matched ignoring case) have the header;
   the other parts take its columns. No ``_1`` part is a ``ValueError``.
-- ``auto``: decided per part. The first row of the ``_1`` parts gives the reference
-  columns. If one of them holds a space, tab, newline or one of ``,;{}()=``, every part
-  is headerless. Otherwise another part has a header only if its first row equals the
-  reference columns. Without a ``_1`` part, a part has a header only if its first row
-  holds none of those characters. A part that cannot be probed is headerless.
-
-Header detection is a single distributed job over the list of parts that reads only the
-start of each file; the data itself is read by at most two scans (parts with and
-without a header line) joined by ``unionByName``.
+- ``auto``: decided per part. The first row of a delivery's ``_1`` part gives the
+  reference columns. If one of them holds a space, tab, newline or one of ``,;{}()=``, all
+  its parts are headerless. Otherwise another part has a header only if its first row
+  equals the reference columns. Without a ``_1`` part, a part has a header only if its
+  first row holds none of those characters. A part that cannot be probed is headerless.
+
+Each delivery has its own column order; a headerless part whose delivery shows no header
+takes the columns of the first delivery that does. Header detection is a single
+distributed job over the list of parts that reads the first record of each, however long;
+the data itself is read by one scan per distinct header, joined by ``unionByName``.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from strata.sources.files import IDENTITY, LANDED_CSV_OPTIONS, Landing, with_fil
 MODES = ("no_header", "all_header", "one_header", "auto")
 HEADER_UNSAFE = re.compile(r"[ \t\n,;{}()=]")
 FIRST_PART = re.compile(r"_1\.[^./]+$", re.IGNORECASE)
-PROBE_BYTES = 1 << 16
+DELIVERY = re.compile(r"_[0-9]+(?=\.[^./]+$)")
 
 
 def header_mode(cfg) -> str:
@@ -49,21 +50,25 @@ def is_first_part(path: str) -> bool:
     return bool(FIRST_PART.search(path))
 
 
+def delivery_of(path: str) -> str:
+    """The path without its part number: equal for all parts of a delivery."""
+    return DELIVERY.sub("", path)
+
+
 def _first_row(path: str, sep: str, quote: str) -> list[str] | None:
     from pyarrow import fs
 
+    csv.field_size_limit(1 << 40)
     filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
-    with filesystem.open_input_stream(inner) as f:
-        head = f.read(PROBE_BYTES)
-    if not head:
-        return None
-    text = head.decode("utf-8", errors="replace").lstrip("﻿")
-    line = text.split("\n", 1)[0].rstrip("\r")
-    return next(csv.reader(io.StringIO(line), delimiter=sep, quotechar=quote), None)
+    with filesystem.open_input_stream(inner) as f, io.TextIOWrapper(f, "utf-8-sig", errors="replace", newline="") as lines:
+        return next(csv.reader(lines, delimiter=sep, quotechar=quote), None)
 
 
-def probe_first_rows(spark: SparkSession, paths: Sequence[str], sep: str = ",", quote: str = '"') -> dict[str, list[str] | None]:
-    """First row of each part, read in one job: each task opens only its files' heads."""
+def probe_first_rows(spark: SparkSession, paths: Sequence[str], sep: str = ",", quote: str = '"',
+                     headers_only: bool = False) -> dict[str, list[str] | None]:
+    """First record of each part, read in one job: each task opens only its files' heads.
+    With ``headers_only``, a record that can't be a header comes back as None, so that no
+    data reaches the driver."""
     if not paths:
         return {}
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("fields", T.ArrayType(T.StringType()))])
@@ -73,9 +78,10 @@ def probe_first_rows(spark: SparkSession, paths: Sequence[str], sep: str = ",",
             rows = []
             for p in b["path"]:
                 try:
-                    rows.append(_first_row(p, sep, quote))
+                    row = _first_row(p, sep, quote)
                 except OSError:
-                    rows.append(None)
+                    row = None
+                rows.append(None if headers_only and any(HEADER_UNSAFE.search(c) for c in row or []) else row)
             yield pd.DataFrame({"path": b["path"], "fields": rows})
 
     ship_library(spark)
@@ -86,8 +92,8 @@ def probe_first_rows(spark: SparkSession, paths: Sequence[str], sep: str = ",",
 
 def classify_parts(paths: Sequence[str], first_rows: Mapping[str, list[str] | None]) -> tuple[list[str], list[str], list[str] | None]:
     """(parts with a header line, parts without, reference columns) under the auto rules."""
-    firsts = [p for p in paths if is_first_part(p)]
-    reference = next((first_rows.get(p) for p in firsts if first_rows.get(p)), None)
+    firsts = {p for p in paths if is_first_part(p)}
+    reference = next((first_rows[p] for p in paths if p in firsts and first_rows.get(p)), None)
     if firsts:
         if reference is None or any(HEADER_UNSAFE.search(c or "") for c in reference):
             return [], list(paths), None
@@ -95,8 +101,8 @@ def classify_parts(paths: Sequence[str], first_rows: Mapping[str, list[str] | No
     else:
         with_header = [p for p in paths if first_rows.get(p) and not any(HEADER_UNSAFE.search(c or "") for c in first_rows[p])]
         reference = first_rows[with_header[0]] if with_header else None
-    without = [p for p in paths if p not in with_header]
-    return with_header, without, reference
+    headed = set(with_header)
+    return with_header, [p for p in paths if p not in headed], reference
 
 
 def read_split_csv(
@@ -123,28 +129,42 @@ def read_split_csv(
 
     if mode == "no_header":
         return scan(paths, False, columns)
-    if mode == "all_header":
-        names = list(columns) if columns is not None else sanitized_names(
-            probe_first_rows(spark, paths[:1], sep, quote).get(paths[0]) or [])
-        return scan(paths, True, names)
-    if mode == "one_header":
-        firsts = [p for p in paths if is_first_part(p)]
-        if not firsts:
-            raise ValueError("one_header mode needs at least one *_1 part")
-        with_header, without = firsts, [p for p in paths if p not in firsts]
-        reference = columns or probe_first_rows(spark, firsts[:1], sep, quote).get(firsts[0])
-    else:
-        if columns is not None:
-            with_header, without, reference = [p for p in paths if is_first_part(p)], [p for p in paths if not is_first_part(p)], list(columns)
+    deliveries: dict[str, list[str]] = {}
+    for p in paths:
+        deliveries.setdefault(delivery_of(p), []).append(p)
+    if mode == "one_header" and not any(map(is_first_part, paths)):
+        raise ValueError("one_header mode needs at least one *_1 part")
+    rows = {} if columns is not None else probe_first_rows(spark, paths, sep, quote, headers_only=mode == "auto")
+
+    # Parts by whether they begin with a header line, and by their columns.
+    scans: dict[tuple[bool, tuple[str, ...] | None], list[str]] = {}
+    nameless: list[str] = []
+    for parts in deliveries.values():
+        if mode == "all_header":
+            for p in parts:
+                names = tuple(columns if columns is not None else sanitized_names(rows.get(p) or []))
+                scans.setdefault((True, names), []).append(p)
+            continue
+        if mode == "one_header" or columns is not None:
+            headed = [p for p in parts if is_first_part(p)]
+            rest = [p for p in parts if not is_first_part(p)]
+            reference = columns if columns is not None else next((rows[p] for p in headed if rows.get(p)), None)
         else:
-            with_header, without, reference = classify_parts(paths, probe_first_rows(spark, paths, sep, quote))
-        if not with_header:
-            return scan(paths, False, None)
-    names = sanitized_names(reference) if columns is None else list(columns)
-    frames = [scan(with_header, True, names)]
-    if without:
-        frames.append(scan(without, False, names))
+            headed, rest, reference = classify_parts(parts, rows)
+        if reference is None:
+            if any(map(is_first_part, parts)):
+                scans.setdefault((False, None), []).extend(parts)
+            else:
+                nameless += parts
+            continue
+        names = tuple(columns if columns is not None else sanitized_names(reference))
+        for header, some in ((True, headed), (False, rest)):
+            if some:
+                scans.setdefault((header, names), []).extend(some)
+    if nameless:
+        scans.setdefault((False, next((names for _, names in scans if names), None)), []).extend(nameless)
+    frames = [scan(some, header, names) for (header, names), some in scans.items()]
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out

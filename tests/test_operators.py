@@ -247,7 +247,7 @@ def test_pending_counts_only_success(spark):
         "file_path string, lob string, category string, subcategory string, dest_table string, folder_date date")
     tracker = spark.createDataFrame([("f0.csv", "/r/2024/03/30/", "SUCCESS"), ("f1.csv", "/r/2024/03/31/", "FAILED")],
                                     "file_name string, source_path string, load_status string")
-    assert pending(routed, tracker).count() == 2
+    assert pending(routed, tracker, dt.date(2024, 3, 31)).count() == 2
 
 
 def test_key_overlap_normalised(spark):
