@@ -9,16 +9,14 @@ value that it has in its place.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import materialize
-from strata.llm.shingles import number, runs
-from strata.llm.texts import map_texts
+from strata.llm.shingles import runs
+from strata.llm.texts import map_texts, utf8
 from strata.plans.common import read_table
 
 WINDOW = 5
@@ -33,55 +31,78 @@ UNITS = frozenset(
     "hours day days week weeks month months year years meter meters metre metres kilometer kilometers kilometre kilometres "
     "mile miles foot feet inch inches gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres "
     "dollar dollars cent cents euro euros percent degrees".split())
-_TOKENS = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?\n]")
-_LITERAL, _NUMBER, _UNIT, _NAME, _STOP = range(5)
-_PLACEHOLDERS = np.array([0, 1, 2, 3], np.uint64)
-_MEMORY = 1_000_000
-
-
-class _Tokens(dict):
-    """Each token's number, with its type in the three lowest bits."""
-
-    def __missing__(self, token: str) -> int:
-        if len(self) > _MEMORY:
-            self.clear()
-        if token in (".", "!", "?", "\n"):
-            kind = _STOP
-        elif token[0].isdigit():
-            kind = _NUMBER
-        elif token in UNITS:
-            kind = _UNIT
-        else:
-            kind = _NAME if token[0].isupper() else _LITERAL
-        found = self[token] = number(token.lower()) & ~7 | kind
-        return found
-
-
-_KNOWN = _Tokens()
-
-
-def template_windows(text: str, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every window of ``size`` template words, and the values in its slots (0
-    where a window has a plain word). Windows of placeholders alone have hash 0."""
-    tokens = _TOKENS.findall(text)
-    codes = np.fromiter(map(_KNOWN.__getitem__, tokens), np.uint64, len(tokens))
-    kind = codes & np.uint64(7)
-    stop = kind == _STOP
-    first = np.concatenate([[True], stop[:-1]])[~stop] if len(codes) else stop
-    codes, kind = codes[~stop], kind[~stop]
-    kind = np.where((kind == _NAME) & first, np.uint64(_LITERAL), kind)
-    plain = kind == _LITERAL
-    template = np.where(plain, codes | np.uint64(7), _PLACEHOLDERS[np.minimum(kind, 3).astype(int)])
+_NUMBER, _UNIT, _NAME = np.array([1, 2, 3], np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+_BYTES = np.arange(256)
+_DIGIT = (_BYTES >= 48) & (_BYTES < 58)
+_CAPITAL = (_BYTES >= 65) & (_BYTES < 91)
+_LETTER = _CAPITAL | (_BYTES >= 97) & (_BYTES < 123) | (_BYTES >= 128)
+_STOP = np.isin(_BYTES, list(b".!?\n"))
+_LOWER = np.where(_CAPITAL, _BYTES + 32, _BYTES).astype(np.uint64)
+
+
+def _word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the lower-case bytes of each word: differences of one running polynomial,
+    shifted back to the word's start."""
+    if not len(data):
+        return np.zeros(0, np.uint64)
+    powers = lambda x: np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data) - 1, x, np.uint64)]))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_LOWER[data] * powers(_BASE))])
+    found = (sums[ends] - sums[begins]) * powers(_INVERSE)[begins]
+    found ^= found >> np.uint64(32)
+    return found * np.uint64(_BASE) | np.uint64(7)
+
+
+def _hashes_of(words: list[str]) -> np.ndarray:
+    text = np.frombuffer(" ".join(words).encode(), np.uint8)
+    ends = np.flatnonzero(np.append(text, 32) == 32)
+    return _word_hashes(text, np.append(0, ends[:-1] + 1), ends)
+
+
+_UNIT_HASHES = np.sort(_hashes_of(sorted(UNITS)))
+
+
+def template_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW):
+    """``text, at, hash, slots`` of every window of ``size`` template words in texts given as
+    flat UTF-8 bytes: the text's number, the window's first word, its hash and the values in
+    its slots (0 for a plain word). Windows that are mostly slots are left out.
+
+    Words are runs of ASCII digits or letters and of all non-ASCII bytes.
+    """
+    running = lambda table: np.concatenate([[0], np.cumsum(table[data])])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[starts] = edge[0] = edge[-1] = True
+    for kind in (_DIGIT, _LETTER):
+        inside = np.concatenate([[False], kind[data], [False]])
+        edge |= inside[1:] != inside[:-1]
+    cuts = np.flatnonzero(edge)
+    begins, ends = cuts[:-1], cuts[1:]
+    words = (_DIGIT | _LETTER)[data[begins]]
+    begins, ends = begins[words], ends[words]
+    text = np.searchsorted(starts, begins, "right") - 1
+    code = _word_hashes(data, begins, ends)
+    # A capital after a full stop, or at a text's start, tells nothing: the word is a plain one.
+    stops = running(_STOP)[begins]
+    goes_on = np.zeros(len(begins), bool)
+    goes_on[1:] = (stops[1:] == stops[:-1]) & (text[1:] == text[:-1])
+    first = data[begins]
+    place = np.searchsorted(_UNIT_HASHES, code) % len(_UNIT_HASHES)
+    template = code.copy()
+    template[_CAPITAL[first] & goes_on] = _NAME
+    template[_UNIT_HASHES[place] == code] = _UNIT
+    template[_DIGIT[first]] = _NUMBER
+    values = np.where(template == code, np.uint64(0), code)
     hashes = runs(template, size)
-    if not len(hashes):
-        return hashes, np.zeros((0, size), np.uint64)
-    view = np.lib.stride_tricks.sliding_window_view
-    hashes[view(plain, size).sum(axis=1) * 2 < size] = 0
-    return hashes, view(np.where(plain, np.uint64(0), codes), size)
+    filled = np.concatenate([[0], np.cumsum(values != 0)])
+    use = (text[size - 1 :] == text[: len(hashes)]) & ((filled[size:] - filled[:-size]) * 2 <= size) if len(hashes) else np.zeros(0, bool)
+    chosen = np.flatnonzero(use)
+    slots = np.stack([values[chosen + k] for k in range(size)], axis=1)
+    return text[chosen], chosen, hashes[chosen], slots
 
 
-_WINDOW_TYPE = pa.list_(pa.struct([("at", pa.int32()), ("hash", pa.int64()), ("slots", pa.list_(pa.int64()))]))
-_WINDOW_SCHEMA = "windows array<struct<at: int, hash: bigint, slots: array<bigint>>>, n_windows int"
+_WINDOW_SCHEMA = "windows array<struct<at: bigint, hash: bigint, slots: array<bigint>>>, n_windows long"
 
 
 def _windows(rows: DataFrame, keep: list[str], wanted=None) -> DataFrame:
@@ -91,16 +112,15 @@ def _windows(rows: DataFrame, keep: list[str], wanted=None) -> DataFrame:
         known = None if wanted is None else np.unpackbits(np.frombuffer(wanted.value, np.uint8)).view(bool)
 
         def cut(texts: pa.Array) -> list:
-            out, counts = [], []
-            for text in texts.to_pylist():
-                hashes, slots = template_windows(text)
-                use = hashes != 0
-                if known is not None:
-                    use &= known[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                at = np.flatnonzero(use)
-                counts.append(int((hashes != 0).sum()))
-                out.append([{"at": a, "hash": h, "slots": s} for a, h, s in zip(at.tolist(), hashes[at].view(np.int64).tolist(), slots[at].astype(np.uint64).view(np.int64).tolist())])
-            return [pa.array(out, _WINDOW_TYPE), pa.array(counts, pa.int32())]
+            text, at, hashes, slots = template_windows(*utf8(texts))
+            counts = np.bincount(text, minlength=len(texts))
+            if known is not None:
+                use = known[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                text, at, hashes, slots = text[use], at[use], hashes[use], slots[use]
+            lists = lambda flat, n: pa.ListArray.from_arrays(pa.array(n, pa.int32()), flat)
+            slots = lists(pa.array(slots.ravel().view(np.int64)), np.arange(len(at) + 1) * WINDOW)
+            window = pa.StructArray.from_arrays([pa.array(at), pa.array(hashes.view(np.int64)), slots], ["at", "hash", "slots"])
+            return [lists(window, np.searchsorted(text, np.arange(len(texts) + 1))), pa.array(counts, pa.int64())]
 
         return cut
 

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-from hashlib import blake2b
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 _WORD = re.compile(r"\w+")
 _FACTOR = 0x9E3779B97F4A7C15
-MEMORY = 1_000_000
+MEMORY = 600_000
 
 
 def number(word: str) -> int:
-    return int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "big")
+    return xxh3_64_intdigest(word.encode())
 
 
 class Numbers(dict):
