@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.context import materialize, ship_library, work_dir
@@ -116,40 +116,45 @@ def records(file, size: int) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``pages (page_id, url, html)`` with ``refers_to``: for a page that repeats another's
-    payload of ``least_bytes`` or more, the smallest ``page_id`` with that payload.
+    """``page_id, url, html, refers_to, revisit`` for every row of ``pages``. ``refers_to`` is
+    the smallest ``page_id`` with the same payload, if others of ``least_bytes`` or more have
+    it too; all of them but one row with that id are revisits.
 
     Pages without an id repeat a page with one, but are never referred to.
     """
     payload = F.coalesce("html", F.lit(""))
     hashed = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("payload_sha1"))
     keys = pages.select("page_id", F.sha1(payload.cast("binary")).alias("repeated_sha1"), F.octet_length(payload).alias("bytes"))
-    first = (keys.filter(F.col("bytes") >= least_bytes).groupBy("repeated_sha1")
-             .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).filter((F.col("n") > 1) & F.col("first_id").isNotNull()).drop("n"))
-    return hashed.join(first, F.col("payload_sha1") == F.col("repeated_sha1"), "left").select("page_id", "url", "html", F.col("first_id").alias("refers_to"))
+    first = (keys.filter(F.col("bytes") >= least_bytes).groupBy("repeated_sha1", "page_id").agg(F.count("*").alias("rows"))
+             .groupBy("repeated_sha1").agg(F.min("page_id").alias("refers_to"), F.min_by("rows", "page_id").alias("firsts"), F.sum("rows").alias("n"))
+             .filter((F.col("n") > 1) & F.col("refers_to").isNotNull()).drop("n"))
+    known = hashed.join(first, F.col("payload_sha1") == F.col("repeated_sha1"), "left")
+    own = F.coalesce(F.col("page_id") == F.col("refers_to"), F.lit(False))
+    # Only where the first page's row itself repeats must its rows meet to choose one.
+    tied = own & (F.col("firsts") > 1)
+    order = Window.partitionBy("page_id", "payload_sha1").orderBy("url")
+    columns = ("page_id", "url", "html", "refers_to", "revisit")
+    chosen = known.filter(tied).withColumn("revisit", F.row_number().over(order) > 1).select(*columns)
+    return known.filter(~F.coalesce(tied, F.lit(False))).withColumn("revisit", F.col("refers_to").isNotNull() & ~own).select(*columns).union(chosen)
 
 
 def write_packages(pages: DataFrame, folder: str, per_package: int = RECORDS) -> DataFrame:
     """Writes ``pages`` as ``mark_revisits`` gives them and returns ``name, size, records``.
 
     A task writes packages under names of its own attempt; only those of finished tasks are
-    in the result, so a lost executor leaves no half package there. The page whose id
-    ``refers_to`` names is the response, or the first such row if the id repeats.
+    in the result, so a lost executor leaves no half package there.
     """
     ship_library(pages.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = file_system(folder)
         files.create_dir(root, recursive=True)
-        names, seen = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}", set()
-        rows = (r for b in batches for r in zip(*(b.column(i) for i in range(4))))
+        names = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}"
+        rows = (r for b in batches for r in zip(*(b.column(i) for i in range(5))))
         number, more = 0, True
         while more:
             data, index = io.BytesIO(), []
-            for page, url, html, refers in (tuple(x.as_py() for x in r) for r in rows):
-                own = page is not None and page == refers and page not in seen
-                seen |= {page} if own else set()
-                revisit = refers is not None and not own
+            for page, url, html, refers, revisit in (tuple(x.as_py() for x in r) for r in rows):
                 payload = html.encode()
                 headers = {"WARC-Record-ID": f"<urn:page:{'' if page is None else page}>", "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
                 if url:
@@ -170,10 +175,7 @@ def write_packages(pages: DataFrame, folder: str, per_package: int = RECORDS) ->
                 number += 1
                 yield pa.RecordBatch.from_arrays([pa.array([path.rpartition("/")[2]]), pa.array([files.get_file_info(path).size]), pa.array([len(index)])], ["name", "size", "records"])
 
-    # Rows that repeat the id of a response meet in one task, which then writes one response.
-    first = F.col("page_id") == F.col("refers_to")
-    dealt = pages.repartition(F.when(first, F.xxhash64("page_id")).otherwise(F.xxhash64("page_id", "url", "html")))
-    return materialize(dealt.mapInArrow(write, "name string, size long, records long"), "packages")
+    return materialize(pages.mapInArrow(write, "name string, size long, records long"), "packages")
 
 
 def read_packages(packages: DataFrame, folder: str) -> DataFrame:
