@@ -123,6 +123,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     vector's own row isn't its neighbour, and a repeated query has one list."""
     spark = vectors.sparkSession
     ship_library(spark)
+    # Equal vectors have equal scores, so only the k smallest ids among them can be listed, and
+    # one more where the query itself is one of them.
+    among_equals = F.row_number().over(Window.partitionBy("v").orderBy("id"))
+    vectors = vectors.withColumn("place", among_equals).filter(F.col("place") <= k + 1).drop("place")
     vectors, queries = materialize(vectors, "vectors"), queries.drop("copies")
     seeds = spark.sparkContext.broadcast(vectors.orderBy(F.desc("size"), "id").limit(SEEDS).toArrow())
 
