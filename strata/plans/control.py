@@ -11,6 +11,8 @@ from strata.context import RunContext
 from strata.functions.parsing import FOLDER_DATE_PATTERN, file_folder, folder_date
 from strata.operators import audit
 from strata.plans.common import read_table
+from strata.plans.pipelines import HISTORY_TABLE
+from strata.sinks.tables import Warehouse
 
 RAW_TABLES = ("card_txn_raw", "clickstream_raw", "mainframe_records")
 
@@ -181,13 +183,15 @@ RECONCILE_FILES_SQL = (
 
 def run_history_rows(spark, tables, ctx: RunContext | None = None):
     """Reconciled files as bronze run-history rows, target = the latest tracker row's
-    destination."""
+    destination, appended to the history table and read back."""
     ctx = ctx or RunContext(job_id="J1", run_id="R1", correlation_id="C1", user="TR_ingest_svc", layer="bronze")
     j = tracked_files(read_table(spark, tables, "landed_files"), read_table(spark, tables, "load_tracker"))
     latest = j.groupBy("file_path").agg(
         F.max(F.struct("load_timestamp", "tracker_id", "dest_table"))["dest_table"].alias("target"))
     recon = reconcile_files(spark, tables).join(latest, "file_path")
-    return audit.history_rows(recon, ctx, F.col("target"), "append")
+    wh = Warehouse.scratch(spark, "history")
+    wh.append(audit.history_rows(recon, ctx, F.col("target"), "append"), HISTORY_TABLE)
+    return wh.read(HISTORY_TABLE).filter(F.col("run_id") == ctx.run_id)
 
 
 def history_count_check(spark, tables):

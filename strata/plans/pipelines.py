@@ -75,14 +75,12 @@ def _record_failure(spark, wh, spec, ctx, error, failed_rows: DataFrame | None)
 
 def write_batch(wh: Warehouse, df: DataFrame, dest: Mapping) -> int:
     """Writes by the destination's mode and returns the rows written (for a merge, the
-    source rows merged). Append and overwrite count with an observation of the write
-    itself, so the batch is evaluated once."""
+    source rows merged), counted by an observation of the write itself, so the batch is
+    evaluated once."""
     mode = dest.get("mode", "append")
-    if mode == "merge":
-        wh.write(df, dest["table"], mode, dest.get("merge_condition"), dest.get("merge_keys"))
-        return df.count()
     obs = Observation()
-    wh.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), dest["table"], mode)
+    wh.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), dest["table"], mode,
+             dest.get("merge_condition"), dest.get("merge_keys"))
     return int(obs.get.get("rows", 0))
 
 
@@ -214,9 +212,13 @@ def run_silver(
     source: DataFrame | None = None,
     whole_table: bool = False,
     checked: bool = False,
+    duplicates: int = 0,
 ) -> LoadResult:
     """Cleans, types and checks a bronze batch, reports failures and loads silver.
 
+    ``duplicates`` are repeats that were removed from the batch before; the run history
+    counts them among the rows read. Loaded rows are counted in the target table.
+
     ``checked`` marks a ``source`` that already went through ``silver_transform`` and was
     written once (for example one slice of a batch checked for several feeds together);
     its rows are loaded and reported as they are.
@@ -254,16 +256,18 @@ def run_silver(
             return LoadResult(target, False, history, annotated)
         passed, quarantined = (quality.dq_split(annotated) if rules else (annotated, annotated.limit(0)))
         load = passed if spec.get("quarantine") else annotated
+        before = wh.read(target).count() if mode == "append" and not whole_table and wh.exists(target) else 0
         written = write_batch(wh, load, dest)
         if rules and n_flagged:
             exc = quality.dq_exceptions(quarantined, ctx, target)
             wh.append(exc, spec.get("audit", {}).get("exception_table", EXCEPTION_TABLE))
             summary = quality.dq_summary_report(annotated, rules, ctx, target)
             wh.append(summary, spec.get("audit", {}).get("summary_table", SUMMARY_TABLE))
-        succeeded = wh.read(target).count() if whole_table else written
+        succeeded = written if mode == "merge" and not whole_table else wh.read(target).count() - before
         rejected = total - written if spec.get("quarantine") else 0
-        recon = audit.reconcile_table(spark, total, succeeded, 0 if whole_table else rejected)
-        history = audit.history_rows(recon, ctx, target, mode, source=F.lit(src_name), rejected=F.lit(rejected))
+        recon = audit.reconcile_table(spark, total + duplicates, succeeded, duplicates + (0 if whole_table else rejected))
+        history = audit.history_rows(recon, ctx, target, mode, source=F.lit(src_name), rejected=F.lit(rejected),
+                                     duplicate=F.lit(duplicates))
         _append_history(wh, history, spec)
         return LoadResult(target, True, history, annotated)
     except Exception as e:

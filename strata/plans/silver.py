@@ -9,19 +9,20 @@ aggregates approved silver rows per day, merchant and currency.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import RunContext
 from strata.functions.parsing import folder_date, txn_feed, txn_time
-from strata.operators import quality
+from strata.operators import masking, quality
 from strata.operators.aggregate import dedup_by_key, union_by_name
 from strata.plans.common import (
-    AMOUNT_VALUE_SQL, TXN_CODE_COLUMNS, TXN_COLUMNS, TXN_FEEDS, TXN_TIME_SQL, read_table, txn_texts, txn_typed,
+    AMOUNT_VALUE_SQL, APPROVED_SQL, FOLDER_DATE_SQL, TXN_CODE_COLUMNS, TXN_COLUMNS, TXN_DATA_COLUMNS, TXN_FEEDS,
+    TXN_TIME_SQL, read_table, txn_texts, txn_typed,
 )
-from strata.plans.pipelines import EXCEPTION_TABLE, SUMMARY_TABLE, run_gold, run_silver
+from strata.plans.pipelines import EXCEPTION_TABLE, HISTORY_TABLE, SUMMARY_TABLE, run_gold, run_silver
 from strata.sinks.tables import Warehouse
 
 SILVER_COLUMNS = tuple("txn_time" if c == "txn_ts" else c for c in TXN_COLUMNS)
@@ -39,7 +40,7 @@ def feed_rules(rules_table: DataFrame, feed: str) -> list[dict]:
 
 
 def txn_silver_spec(feed: str, rules: Sequence[dict], mode: str = "append", quarantine: bool = False,
-                    catalog: str = "prod_cat") -> dict:
+                    catalog: str = "prod_cat", mask: Sequence[dict] = ()) -> dict:
     return {
         "source": {"type": "table", "table": f"{catalog}.{FEED_LOB.get(feed, 'card')}_bronze.{feed}_txn_raw"},
         "transform": {
@@ -50,30 +51,33 @@ def txn_silver_spec(feed: str, rules: Sequence[dict], mode: str = "append", quar
         },
         "data_quality": list(rules),
         "quarantine": quarantine,
-        "security": {"masking": []},
+        "security": {"masking": list(mask)},
         "destination": {"table": silver_table(feed, catalog), "mode": mode},
     }
 
 
 def refine_feeds(spark: SparkSession, txn: DataFrame, rules_table: DataFrame, wh: Warehouse, ctx: RunContext = RUN,
-                 quarantine: bool = False, feeds: Sequence[str] = TXN_FEEDS):
+                 quarantine: bool = False, feeds: Sequence[str] = TXN_FEEDS, mode: str = "append",
+                 mask: Sequence[dict] = (), duplicates: Mapping[str, int] | None = None):
     """One silver load per feed. All feeds are checked in one pass (each rule applies to
-    its own feed, repeats are counted within a feed) and written once; each feed's load
-    then starts from its slice. Returns (feed, spec, result) per feed."""
+    its own feed, repeats are counted within a feed), masked and written once; each feed's
+    load then starts from its slice. ``duplicates`` are repeats already removed, per feed.
+    Returns (feed, spec, result) per feed."""
     from strata.context import materialize
     from strata.plans.pipelines import silver_transform
 
-    specs = {f: txn_silver_spec(f, feed_rules(rules_table, f), quarantine=quarantine) for f in feeds}
+    specs = {f: txn_silver_spec(f, feed_rules(rules_table, f), mode, quarantine, mask=mask) for f in feeds}
     combined = txn_silver_spec("all", [r for f in feeds for r in specs[f]["data_quality"]], quarantine=quarantine)
     combined["rule_scope"] = "__rule_table"
     combined["transform"]["with_columns"] = [
         {"name": "__rule_table", "expr": F.concat(txn_feed("file_path"), F.lit("_txn_raw"))}]
     annotated, _ = silver_transform(txn.filter(txn_feed("file_path").isin(list(feeds))), combined)
-    annotated = materialize(annotated, "silver-feeds")
+    annotated = materialize(masking.mask_columns(annotated, mask), "silver-feeds")
     results = []
     for feed in feeds:
         batch = annotated.filter(txn_feed("file_path") == feed)
-        results.append((feed, specs[feed], run_silver(spark, specs[feed], ctx, wh, source=batch, checked=True)))
+        result = run_silver(spark, specs[feed], ctx, wh, source=batch, checked=True, duplicates=(duplicates or {}).get(feed, 0))
+        results.append((feed, specs[feed], result))
     return results
 
 
@@ -115,6 +119,23 @@ def dq_summary_report(spark, tables):
     return wh.read(SUMMARY_TABLE)
 
 
+def silver_load_with_rejects(spark, tables):
+    """Run-history rows of one overwriting load per feed that accounts for every bronze row:
+    loaded, rejected by a rule of severity error, or a repeat. Rows of a feed that are equal
+    in all data columns are repeats, also across files; one of them stays. Silver tables and
+    exception records hold masked card numbers."""
+    wh = Warehouse.scratch(spark, "silver_rejects")
+    txn = read_table(spark, tables, "card_txn_raw").withColumn("__feed", txn_feed("file_path"))
+    once = dedup_by_key(txn, ["__feed", *TXN_DATA_COLUMNS], [F.col("file_path")], pick="min")
+    rows, kept = ({r["__feed"]: r["count"] for r in df.groupBy("__feed").count().collect()} for df in (txn, once))
+    refine_feeds(spark, once.drop("__feed"), read_table(spark, tables, "quality_rules"), wh, quarantine=True,
+                 feeds=[f for f in TXN_FEEDS if f in rows], mode="overwrite", mask=masking.CARD_NUMBER_MASK,
+                 duplicates={f: rows[f] - kept[f] for f in rows})
+    return wh.read(HISTORY_TABLE).select(
+        "source_name", "target_name", "load_stage_name", "operation_type", "records_total", "records_succeeded",
+        "records_rejected", "records_deleted", "records_duplicate", "load_status")
+
+
 def reconcile_table(spark, tables, whole_table: bool = False, month: tuple[int, int] = (2024, 3)):
     """A March silver batch appended to a silver table already holding February's rows,
     reconciled against the rows this run wrote (or the whole table)."""
@@ -188,6 +209,62 @@ GOLD_DAILY_MERCHANT_SUMMARY_SQL_TEMPLATE = (
 GOLD_DAILY_MERCHANT_SUMMARY_SQL = GOLD_DAILY_MERCHANT_SUMMARY_SQL_TEMPLATE.replace("{where}", "TRUE")
 
 
+GROUP = ("txn_date", "merchant_id", "currency")
+
+
+def _same_group(left: str, right: str) -> str:
+    return " AND ".join(f"{left}.`{c}` <=> {right}.`{c}`" for c in GROUP)
+
+
+def refresh_gold(spark: SparkSession, silver: DataFrame, late: DataFrame, wh: Warehouse) -> DataFrame:
+    """Restates the groups of the daily summary that ``late`` rows touch, from all rows of
+    ``silver`` (late ones included), and merges them into the gold table. Returns the touched
+    groups as they now stand; other groups keep their rows."""
+    from strata.context import materialize
+    from strata.operators.columns import filter_rows
+
+    spec = gold_spec(mode="merge")
+    spec["destination"]["merge_condition"] = _same_group("tgt", "src")
+    counted = filter_rows(late, spec["transform"]["filters"])
+    touched = materialize(counted.select(F.to_date("txn_time").alias("txn_date"), *GROUP[1:]).distinct(), "touched-groups")
+    dated = silver.withColumn("txn_date", F.to_date("txn_time"))
+    run_gold(spark, spec, RUN, wh, source=dated.alias("s").join(touched.alias("t"), F.expr(_same_group("s", "t")), "left_semi"))
+    return wh.read(GOLD_TABLE).alias("g").join(touched.alias("t"), F.expr(_same_group("g", "t")), "left_semi")
+
+
+def gold_refresh_late_files(spark, tables, split: dt.date = dt.date(2024, 2, 15), repeat_second: bool = False):
+    """The daily summary built from files dated before ``split``, then refreshed with the
+    others: every touched group with its values before and after."""
+    from strata.context import materialize
+
+    wh = Warehouse.scratch(spark, "gold_refresh")
+    silver = txn_typed(txn_texts(read_table(spark, tables, "card_txn_raw")))
+    early = F.coalesce(folder_date("file_path") < F.lit(split), F.lit(False))
+    run_gold(spark, gold_spec(), RUN, wh, source=silver.filter(early))
+    before = materialize(wh.read(GOLD_TABLE), "published")
+    after = refresh_gold(spark, silver, silver.filter(~early), wh)
+    if repeat_second:
+        after = refresh_gold(spark, silver, silver.filter(~early), wh)
+    pairs = after.alias("a").join(before.alias("b"), F.expr(_same_group("a", "b")), "left")
+    values = [F.col(f"{side}.{c}").alias(c + end) for c in ("txn_count", "total_amount", "accounts")
+              for side, end in (("b", "_before"), ("a", ""))]
+    return pairs.select(*[F.col(f"a.{c}") for c in GROUP], *values)
+
+
+# Groups with a counted row in a file of 2024-02-15 or later, before and after those files.
+GOLD_REFRESH_LATE_FILES_SQL = (
+    f"WITH t AS (SELECT {TXN_TIME_SQL}::DATE AS txn_date, trim(merchant_id, ' ') AS merchant_id, "
+    f"upper(trim(currency, ' ')) AS currency, {AMOUNT_VALUE_SQL} AS amount, trim(account_id, ' ') AS account_id, "
+    f"coalesce({FOLDER_DATE_SQL} < DATE '2024-02-15', false) AS early "
+    f"FROM card_txn_raw WHERE {APPROVED_SQL} AND {TXN_TIME_SQL} IS NOT NULL AND {AMOUNT_VALUE_SQL} IS NOT NULL) "
+    "SELECT txn_date, merchant_id, currency, nullif(count_if(early), 0)::BIGINT AS txn_count_before, "
+    "count(*)::BIGINT AS txn_count, (sum(amount) FILTER (WHERE early))::DOUBLE AS total_amount_before, "
+    "sum(amount)::DOUBLE AS total_amount, "
+    "CASE WHEN bool_or(early) THEN count(DISTINCT account_id) FILTER (WHERE early) END::BIGINT AS accounts_before, "
+    "count(DISTINCT account_id)::BIGINT AS accounts FROM t GROUP BY txn_date, merchant_id, currency HAVING bool_or(NOT early)"
+)
+
+
 # --- silver merge ---------------------------------------------------------------------
 
 MERGE_TABLE = "prod_cat.card_silver.transactions_merged"
