@@ -140,14 +140,15 @@ class Warehouse:
     ) -> None:
         """``MERGE INTO name USING source ON condition`` as a rewrite of the table.
 
-        An empty source changes nothing. A missing target is created from the source. The
+        An empty source changes nothing. A missing target is created from the source, without
+        rows if the merge inserts none. The
         source is written once to a staging folder first, so the emptiness check, the
         cardinality check and the merge read the same rows and evaluate its plan once.
         """
         if not self.exists(name):
             if not create_missing:
                 raise ValueError(f"merge target {name} does not exist")
-            self._create(source, name)
+            self._create(source if insert else source.limit(0), name)
             return
         source = self._stage(source, name)
         if source.isEmpty():

@@ -99,3 +99,9 @@ def test_append_evolves_and_merge_creates(spark):
     assert sorted(tuple(r) for r in wh.read("cat.t.y").collect()) == [(1, "b"), (2, "c")]
     wh.write_clustered("cat.t.y", ["v"], max_records_per_file=1)
     assert sorted(tuple(r) for r in wh.read("cat.t.y").collect()) == [(1, "b"), (2, "c")]
+
+
+def test_update_only_merge_into_a_missing_table_adds_no_rows(spark):
+    wh = Warehouse.scratch(spark, "contract")
+    wh.merge(spark.createDataFrame([(1, "a")], "k int, v string"), "cat.silver.items", "tgt.k = src.k", insert=None)
+    assert wh.read("cat.silver.items").columns == ["k", "v"] and wh.read("cat.silver.items").isEmpty()
