@@ -168,3 +168,37 @@ def read_split_csv(
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def read_checked_parts(
+    spark: SparkSession,
+    paths: Sequence[str],
+    columns: Sequence[str],
+    header: bool,
+    options: Mapping[str, str] | None = None,
+    landing: Landing = IDENTITY,
+) -> tuple[DataFrame | None, list[str]]:
+    """Rows of delimited files that must hold exactly ``columns``, and the files that can't be
+    read because the header they depend on is missing or names other columns.
+
+    With ``header``, the first record of a whole file or of a delivery's part ``_1`` names the
+    columns, in any order; the other parts follow it, also when it was loaded before. A row
+    with another number of fields has its text in ``bad_record``, which is NULL otherwise.
+    """
+    opts = {**LANDED_CSV_OPTIONS, **(options or {}), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_record"}
+    named_by = {p: DELIVERY.sub("_1", p) for p in paths}
+    found = probe_first_rows(spark, sorted(set(named_by.values())), opts.get("sep", ","), opts.get("quote", '"')) if header else {}
+    scans: dict[tuple[bool, tuple[str, ...]], list[str]] = {}
+    unreadable = []
+    for path, first in named_by.items():
+        names = found.get(first) if header else columns
+        if sorted(names or []) == sorted(columns):
+            scans.setdefault((header and path == first, tuple(names)), []).append(path)
+        else:
+            unreadable.append(path)
+    out = None
+    for (headed, names), some in scans.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*names, "bad_record")])
+        rows = with_file_lineage(spark.read.options(**opts).option("header", str(headed).lower()).schema(schema).csv(some), landing)
+        out = rows if out is None else out.unionByName(rows)
+    return out, unreadable

@@ -66,6 +66,26 @@ def test_incremental_load_of_parts_and_a_broken_feed(spark, feeds):
     assert [r.file_name for r in again] == ["odd.bin"]
 
 
+def test_bad_files_do_not_stop_the_others(spark, tmp_path):
+    files = {"a_1.csv": 'v,k\n"x\ny, ""z""",1\n', "a_2.csv": "b,2\n", "b_2.csv": "3,c\n", "c.csv": "k,w\n4,d\n", "d.csv": "k,v\n5,e\n6\n",
+             "e.csv": "", "f.csv": "k,v\n", "g.csv": "k,v\n7,g,h\n"}
+    for name, text in files.items():
+        write(tmp_path / "2024/03/31", name, text)
+    landed = spark.createDataFrame([(f"/mnt/raw/2024/03/31/{n}", n, len(t)) for n, t in files.items()],
+                                   "file_path string, file_name string, file_size bigint")
+    registry = spark.createDataFrame([("prod", "l", "c", "s", "*.csv", "/mnt/raw", "delimited", None, True, "c", "s", "t", True)],
+                                     "env string, lob string, category string, subcategory string, file_pattern string, source_path string, file_format string, "
+                                     "delimiter string, has_header boolean, dest_catalog string, dest_schema string, dest_table string, is_active boolean")
+    wh = Warehouse.scratch(spark, "mixed")
+    rows = incremental_load(spark, wh, registry, landed, Landing(str(tmp_path), "/mnt/raw"), RUN, data_columns=["k", "v"]).collect()
+    assert {r.file_name: (r.load_status, r.row_count) for r in rows} == {
+        "a_1.csv": ("SUCCESS", 1), "a_2.csv": ("SUCCESS", 1), "b_2.csv": ("FAILED", None), "c.csv": ("FAILED", None),
+        "d.csv": ("QUARANTINED", 0), "e.csv": ("SUCCESS", 0), "f.csv": ("SUCCESS", 0), "g.csv": ("QUARANTINED", 0)}
+    assert {(r.k, r.v) for r in wh.read("c.s.t").collect()} == {("1", 'x\ny, "z"'), ("2", "b")}
+    held = wh.read("c.s.t_quarantined").collect()
+    assert {(r.file_name, r.k if r.bad_record is None else r.bad_record.strip()) for r in held} == {("d.csv", "5"), ("d.csv", "6"), ("g.csv", "7,g,h")}
+
+
 def test_restart_replaces_half_a_file(spark, feeds):
     wh = Warehouse.scratch(spark, "half")
 
