@@ -6,7 +6,7 @@ Each job takes a spec dict, a ``RunContext`` and a ``Warehouse``:
                  discover: {type: date_hierarchy, last_n_days, end_date}, multi_split,
                  columns, layout, record_length}}`` or ``{type: table, table}``
 ``transform``    silver: ``with_columns``, ``standardize``, quality checks, ``casts``,
-                 ``derive``, ``filters``, ``select`` (in that order); gold: ``filters``,
+                 ``derive``, ``filters``, ``select``, ``steps`` (in that order); gold: ``filters``,
                  ``with_columns``, ``aggregations: {group_by, metrics, global}``
 ``data_quality`` rule list (see ``strata.operators.quality``); ``quarantine`` flag
 ``security``     ``{masking: [...]}``, applied before any write
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from strata.context import RunContext, materialize
 from strata.functions.hashing import row_hash
 from strata.operators import audit, columns, masking, quality
-from strata.operators.aggregate import group_aggregate
+from strata.operators.aggregate import dedup_rows, group_aggregate
 from strata.operators.ebcdic import ACCOUNT_MASTER_LAYOUT, ACCOUNT_MASTER_RECORD_LENGTH, Field, decode_records
 from strata.sources import files as src
 from strata.sources.records import read_records
@@ -186,6 +186,34 @@ def run_bronze(
 
 # --- silver ---------------------------------------------------------------------------
 
+STEPS = {
+    "filter": columns.filter_rows,
+    "drop": columns.drop_columns,
+    "select": columns.select_columns,
+    "rename": columns.rename_columns,
+    "with_columns": columns.with_columns,
+    "fill_nulls": columns.fill_nulls,
+    "cast": columns.cast_columns,
+    "standardize": columns.standardize,
+    "replace_in_names": lambda df, names: columns.replace_in_column_names(df, *names),
+    "distinct": lambda df, wanted: dedup_rows(df) if wanted else df,
+}
+
+
+def apply_steps(df: DataFrame, steps: Sequence[Mapping]) -> DataFrame:
+    """Applies transforms in the order in which a spec lists them, each ``{name: argument}``
+    with a name of ``STEPS``, or ``{cast_all: string}``."""
+    for step in steps:
+        for name, argument in step.items():
+            if name == "cast_all" and argument == "string":
+                df = columns.cast_all_to_string(df)
+            elif name in STEPS:
+                df = STEPS[name](df, argument)
+            else:
+                raise ValueError(f"unknown transform {name!r}: {argument!r}")
+    return df
+
+
 def silver_transform(df: DataFrame, spec: Mapping) -> tuple[DataFrame, list]:
     """Derived columns, standardising, quality annotation, casts, post-check derived
     columns and the final column list. Rules see the standardised texts."""
@@ -201,7 +229,7 @@ def silver_transform(df: DataFrame, spec: Mapping) -> tuple[DataFrame, list]:
     out = columns.filter_rows(out, t.get("filters") or [])
     if t.get("select"):
         out = columns.select_columns(out, list(t["select"]) + (["dq_errors", "dq_warnings"] if rules else []))
-    return out, rules
+    return apply_steps(out, t.get("steps") or []), rules
 
 
 def run_silver(
