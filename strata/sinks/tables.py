@@ -15,7 +15,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ from strata.operators.columns import q
 from strata.operators.merge import ALL, merge_frames
 
 MODES = ("append", "overwrite", "merge")
+#: Partition column of tables that ``upsert_parts`` keeps; ``read`` leaves it out.
+PART = "part_"
 
 
 def _ident_part(s: str) -> str:
@@ -77,7 +79,7 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"`{db}`.`{table}`")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.ident(name))
+        return self.spark.table(self.ident(name)).drop(PART)
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(name)}").collect()
@@ -156,6 +158,34 @@ class Warehouse:
         merged = merge_frames(self.read(name), source, condition, update, insert, update_condition, keys)
         self.replace(merged, name)
 
+    def upsert_parts(self, source: DataFrame, name: str, keys: Sequence[str], part: Column) -> None:
+        """Upserts ``source``, which holds each key once, into a table stored in parts, and
+        rewrites only the parts that it touches.
+
+        ``part`` follows from the keys, for example the day of a key's time. Each touched part
+        is written anew and then repointed, so a stopped upsert can be repeated.
+        """
+        source = self._stage(source.withColumn(PART, F.coalesce(part.cast("string"), F.lit("none"))), name)
+        touched = [r[0] for r in source.select(PART).distinct().collect()]  # one value per part
+        if not touched:
+            return
+        if not self.exists(name):
+            self._ensure_db(name)
+            (source.limit(0).write.format("parquet").partitionBy(PART).option("path", self._new_location(name))
+             .saveAsTable(self.ident(name)))
+        table = self.spark.table(self.ident(name))
+        same_key = " AND ".join(f"tgt.`{k}` <=> src.`{k}`" for k in (PART, *keys))
+        kept = (table.filter(F.col(PART).isin(touched)).alias("tgt")
+                .join(source.alias("src"), F.expr(same_key), "left_anti"))
+        loc = self._new_location(name)
+        kept.unionByName(source).hint("rebalance", PART).write.partitionBy(PART).parquet(loc)
+        known = {r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {self.ident(name)}").collect()}
+        for value in touched:
+            spec = f"PARTITION ({PART} = '{value}')"
+            change = f"{spec} SET LOCATION" if value in known else f"ADD {spec} LOCATION"
+            self.spark.sql(f"ALTER TABLE {self.ident(name)} {change} '{loc}/{PART}={value}'")
+        self.spark.catalog.refreshTable(self.ident(name))
+
     def write(self, df: DataFrame, name: str, mode: str = "append", merge_condition: str | None = None,
               merge_keys: Sequence[str] | None = None) -> None:
         if mode == "append":
