@@ -164,11 +164,12 @@ def run_bronze(
     dest = _dest(spec)
     target, mode = dest["table"], dest.get("mode", "append")
     files = discover(spark, props, landing, as_of or ctx.run_time.date()).cache()
-    paths = src.paths_of(files, landing)
+    full = files.filter("file_size > 0")  # an empty file is recorded, with no rows, but not read
+    paths = src.paths_of(full, landing)
     if not paths:
         return LoadResult(target, wrote=False)
     try:
-        raw = read_source_files(spark, {**props, "_manifest": files}, paths, landing)
+        raw = read_source_files(spark, {**props, "_manifest": full}, paths, landing)
         batch = bronze_transform(raw, spec, ctx)
         write_batch(wh, batch, dest)
         read_counts = audit.count_by_file(raw)

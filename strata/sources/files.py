@@ -17,6 +17,7 @@ import datetime as dt
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +57,10 @@ IDENTITY = Landing("", "")
 
 
 def manifest(spark: SparkSession, base: str, landing: Landing = IDENTITY, glob: str | None = None) -> DataFrame:
-    """All files under ``base`` (recursively) as a manifest; zero-byte files are skipped
-    by the binary source. A missing base is an empty manifest."""
+    """All files under ``base`` (recursively) as a manifest. A missing base is an empty one.
+
+    Zero-byte files give the binary source no row, so they are added from its listing, without
+    their modification time."""
     schema = "file_path string, file_name string, file_size bigint, modified_ts timestamp"
     path = landing.to_physical(base)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -69,8 +72,11 @@ def manifest(spark: SparkSession, base: str, landing: Landing = IDENTITY, glob:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return spark.createDataFrame([], schema)
         raise
+    listed = [(re.sub("^file:/+", "file:/", unquote(p)),) for p in files.inputFiles()]
+    known = files.select("path", "length", "modificationTime")
+    empty = spark.createDataFrame(listed, "path string").join(known, "path", "left_anti")
     p = landing.logical_col(F.col("path"))
-    return files.select(
+    return known.unionByName(empty.withColumn("length", F.lit(0).cast("long")), allowMissingColumns=True).select(
         p.alias("file_path"),
         F.regexp_extract(p, r"([^/]*)$", 1).alias("file_name"),
         F.col("length").alias("file_size"),
@@ -161,8 +167,9 @@ def scan_json(spark, paths, schema=None, options=None, landing=IDENTITY):
 
 
 def scan_text(spark, paths, options=None, landing=IDENTITY):
-    """One ``value`` row per line (``lineSep``, ``wholetext`` pass through)."""
-    return scan_files(spark, paths, "text", options, None, landing)
+    """One ``value`` row per line, ended by a line feed alone unless ``lineSep`` says otherwise
+    (``wholetext`` passes through)."""
+    return scan_files(spark, paths, "text", {"lineSep": "\n", **(options or {})}, None, landing)
 
 
 def scan_binary(spark, paths, landing=IDENTITY):

@@ -15,7 +15,7 @@ from strata.plans.pipelines import EXCEPTION_TABLE, run_silver
 from strata.plans.registry import pending
 from strata.plans.transactions import latest_versions
 from strata.sinks.tables import Warehouse
-from strata.sources.files import Landing
+from strata.sources.files import Landing, manifest, scan_text
 from strata.sources.split_csv import read_split_csv
 
 DAY = dt.date(2024, 3, 31)
@@ -135,3 +135,11 @@ def test_regex_rule_sees_a_trailing_line_break(spark):
     df = spark.createDataFrame([("ab",), ("ab\n",)], "c string")
     rows = quality.dq_annotate(df, [{"name": "r", "criticality": "error", "check": "regex", "column": "c", "arg": "[a-z]+"}]).collect()
     assert {r.c: r.dq_errors is not None for r in rows} == {"ab": False, "ab\n": True}
+
+
+def test_listing_holds_empty_files_and_lines_end_at_line_feeds(spark, tmp_path):
+    write(tmp_path / "a b", "é 1%20.txt", "x\ry\nz\n")
+    write(tmp_path / "a b", "none.txt", "")
+    listed = manifest(spark, "/mnt/raw", Landing(str(tmp_path), "/mnt/raw")).collect()
+    assert {(r.file_path, r.file_size) for r in listed} == {("/mnt/raw/a b/é 1%20.txt", 6), ("/mnt/raw/a b/none.txt", 0)}
+    assert [r.value for r in scan_text(spark, [str(tmp_path / "a b")]).collect()] == ["x\ry", "z"]
