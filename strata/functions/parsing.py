@@ -85,9 +85,3 @@ def glob_to_regex(pattern: Column) -> Column:
     """A full-match regular expression for a file glob in which only * is special."""
     escaped = F.regexp_replace(pattern, r"([\\^$.|?+()\[\]{}])", r"\\$1")
     return F.concat(F.lit("^"), F.regexp_replace(escaped, r"\*", ".*"), F.lit("$"))
-
-
-def text_form(c: Column | str) -> Column:
-    """Spark's text form of any value: timestamps without trailing zeros, structs as
-    {a, b}, arrays as [a, b], NULL fields and elements as null."""
-    return col_of(c).cast("string")

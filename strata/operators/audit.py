@@ -8,7 +8,6 @@ Counts are aggregates joined as DataFrames; only the final, small rows are writt
 from __future__ import annotations
 
 import traceback
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +124,3 @@ def error_row(spark: SparkSession, ctx: RunContext, error: BaseException, messag
 def distinct_errors(errors: DataFrame) -> DataFrame:
     """Error records recorded more than once (identical rows) count once."""
     return errors.dropDuplicates()
-
-
-def file_key_columns() -> Sequence[str]:
-    return ("file_path",)

@@ -215,10 +215,5 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.ident(name))
 
 
-def read_path_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """A Parquet folder as a table; ``merge_schema`` unions the files' column sets."""
-    return spark.read.option("mergeSchema", merge_schema).parquet(path)
-
-
 def string_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
