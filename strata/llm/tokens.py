@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Callable
 from pathlib import Path
 
@@ -21,6 +22,8 @@ MEMORY = 600_000
 _LONG_PIECE = 64
 #: Letters whose lower case depends on the program or the context.
 _ODD_CASE = re.compile("[\u0130\u03a3]")
+#: Special strings begin so; they only count in their own case.
+_SPECIAL = "<|"
 
 
 def tokenizer_json(name: str, path: str | None = None) -> str:
@@ -43,7 +46,13 @@ def with_spaces(text: str) -> list[str]:
 
 def lower_words(text: str) -> list[str]:
     """Lower-case words, for vocabularies that drop case and white space."""
-    return (text if _ODD_CASE.search(text) else text.lower()).split()
+    return (text if _SPECIAL in text or _ODD_CASE.search(text) else text.lower()).split()
+
+
+def _ends_in_letter(word: str) -> bool:
+    """Whether a word's last character is still a letter once it is normalised: some letters
+    become a letter and a mark, and a mark joins the full stop or comma after it."""
+    return unicodedata.normalize("NFC", word[-1:].lower())[-1:].isalpha()
 
 
 class PieceMemory:
@@ -63,7 +72,7 @@ class PieceMemory:
             self.known = {}
         known, parts = self.known, {}
         for piece in set().union(*cut).difference(known):
-            ends = piece[-1:] in (".", ",") and piece[-2:-1].isalpha()
+            ends = piece[-1:] in (".", ",") and _ends_in_letter(piece[:-1])
             parts[piece] = (piece[:-1], piece[-1]) if ends else (piece,)
         self._encode(list(set().union(*parts.values()).difference(known)))
         for piece, own in parts.items():

@@ -119,6 +119,18 @@ def test_token_counts_and_splicing(docs):
         assert token_count.count_in_chunks(starts, text, 120, 8) == count(text)
 
 
+def test_remembered_words_equal_whole_texts():
+    from strata.llm.tokens import PieceMemory, load, lower_words, tokenizer_json, with_spaces
+
+    letters = [chr(c) for c in range(0x30000) if chr(c).isalpha()]
+    texts = ["BELED\u0130YES\u0130, \u0130l.", "One<|EndOfText|> two <|endoftext|>, <|ENDOFTEXT|>.", *(f"A{c}, b{c}. {c}" for c in letters)]
+    for name, cut in (("word_bpe_49k.json", lower_words), ("byte_bpe_50k.json", with_spaces)):
+        library = load(tokenizer_json(name))
+        got = PieceMemory(library, tuple, lambda parts: sum(parts, ()), cut).of(texts)
+        want = [tuple(e.ids) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+        assert [t for t, a, b in zip(texts, got, want) if a != b] == []
+
+
 def test_quality_learns_from_bytes():
     good, bad = [prose(i, 60) for i in range(80)], [prose(i, 60).replace(" ", "### ") for i in range(80)]
     net = quality.train(good[:60] + bad[:60], np.array([1.0] * 60 + [0.0] * 60), rounds=250)
