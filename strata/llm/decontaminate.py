@@ -2,9 +2,10 @@
 
 Both sides are brought to templates: numbers, names (capitalised words inside a sentence)
 and units become placeholders of their type. Windows of template words are joined by hash.
-A document repeats an item if it holds enough of the item's windows in the same order, and
-if their slots are consistent: wherever the item repeats a value, the document repeats the
-value that it has in its place.
+A document repeats an item if it holds enough of the item's windows in the same order.
+Windows with other values count if the slots are consistent: wherever the item repeats a
+value, the document repeats the value that it has in its place. Windows with the item's own
+values always count.
 """
 
 from __future__ import annotations
@@ -147,9 +148,11 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     pairs = F.filter(F.zip_with("item_slots", "slots", lambda a, b: F.struct(a.alias("theirs"), b.alias("ours"))), lambda p: p["theirs"] != 0)
     place = ["doc_id", "row_key", "item_id"]
     in_place = ours.join(theirs, "hash").groupBy(*place, (F.col("at") - F.col("item_at")).alias("begins")).agg(
-        F.first("n_windows").alias("n_windows"), F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("slots"))
+        F.first("n_windows").alias("n_windows"), F.collect_set("item_at").alias("found"),
+        F.collect_set(F.when(F.forall(pairs, lambda p: p["theirs"] == p["ours"]), F.col("item_at"))).alias("as_is"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["theirs"])))
-    held = in_place.filter(consistent).groupBy(*place).agg(
+    counted = in_place.withColumn("found", F.when(consistent, F.col("found")).otherwise(F.col("as_is"))).filter(F.size("found") > 0)
+    held = counted.groupBy(*place).agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.first("n_windows")).alias("share"),
         (F.max(F.size("found")) + WINDOW - 1).alias("passage_words"),
         F.max(F.exists("slots", lambda p: p["theirs"] != p["ours"])).alias("changed"))

@@ -92,6 +92,17 @@ def test_reworded_benchmark_items(spark):
     assert {4, 5, 6} <= {r.doc_id for r in decontaminate.remove_contaminated(docs, items).collect()}
 
 
+def leaks(spark, items: list[str], texts: list[str]) -> set[tuple[int, int]]:
+    """Numbers of the texts that hold an item, with the item's number."""
+    frame = lambda key, rows: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    return {(r.doc_id, r.item_id) for r in decontaminate.contaminated(frame("doc_id", texts), frame("item_id", items)).collect()}
+
+
+def test_copied_passage_with_one_changed_mention(spark):
+    item = f"Every morning Tom walks along {prose(11, 20)} and then our friend Tom goes home."
+    assert leaks(spark, [item], [item.replace("friend Tom", "friend Tim"), prose(12, 60)]) == {(0, 0)}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.normal(0, 1 + i % 5, 6)]) for i in range(400)]
