@@ -2,7 +2,8 @@
 
 Both sides are brought to templates: numbers, names (capitalised words inside a sentence)
 and units become placeholders of their type. Windows of template words are joined by hash.
-A document repeats an item if it holds enough of the item's windows in the same order.
+A document repeats an item if it holds enough of the item's windows in the same order and
+near each other, with few words put in or left out between them.
 Windows with other values count if the slots are consistent: wherever the item repeats a
 value, the document repeats the value that it has in its place. Windows with the item's own
 values always count.
@@ -24,6 +25,8 @@ WINDOW = 5
 #: A document holds an item if it has this share of its windows, or a passage of this many words.
 LEAST_SHARE = 0.5
 PASSAGE_WORDS = 13
+#: Words that may be put in or left out at one place of an item.
+GAP_WORDS = 25
 #: Slots of a filter that tells most document windows from the items' ones.
 FILTER_BITS = 24
 
@@ -129,6 +132,25 @@ def _windows(rows: DataFrame, keep: list[str], wanted=None) -> DataFrame:
     return found.select(*keep, "n_windows", F.inline("windows"))
 
 
+def longest_chain(places: list) -> tuple[int, bool]:
+    """How many of an item's windows a document holds in order, and whether all have the
+    item's own values. ``places`` are ``(begins, found, same)``: the word at which the item
+    would begin, the windows found there and whether their values are the item's."""
+    if len(places) == 1:
+        return len(places[0][1]), places[0][2]
+    best, chains = (0, True), {}  # by beginning: (word, longest chain up to that word)
+    for word, begins, same in sorted((begins + at, begins, same) for begins, found, same in places for at in found):
+        longest = (0, True)
+        for near in range(begins - GAP_WORDS, begins + GAP_WORDS + 1):
+            # Earlier in the document and in the item.
+            before = word - max(begins - near, 0)
+            longest = max(longest, next((chain for at, chain in reversed(chains.get(near, ())) if at < before), longest))
+        here = chains.setdefault(begins, [])
+        here.append((word, max((longest[0] + 1, longest[1] and same), here[-1][1] if here else (0, True))))
+        best = max(best, here[-1][1])
+    return best
+
+
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, row_key, item_id, share, passage_words, changed`` for each document that holds
     an item of ``items (item_id, text)``.
@@ -152,11 +174,15 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.forall(pairs, lambda p: p["theirs"] == p["ours"]), F.col("item_at"))).alias("as_is"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["theirs"])))
     counted = in_place.withColumn("found", F.when(consistent, F.col("found")).otherwise(F.col("as_is"))).filter(F.size("found") > 0)
+    same = ~F.exists("slots", lambda p: p["theirs"] != p["ours"])
     held = counted.groupBy(*place).agg(
-        (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.first("n_windows")).alias("share"),
-        (F.max(F.size("found")) + WINDOW - 1).alias("passage_words"),
-        F.max(F.exists("slots", lambda p: p["theirs"] != p["ours"])).alias("changed"))
-    return held.filter((F.col("share") >= LEAST_SHARE) | (F.col("passage_words") >= PASSAGE_WORDS))
+        F.first("n_windows").alias("n_windows"), (F.max(F.size("found")) + WINDOW - 1).alias("passage_words"),
+        F.collect_list(F.struct("begins", "found", same.alias("same"))).alias("places"))
+    # A single common window is a common phrase, unless it is the whole item.
+    enough = lambda n: (n / F.col("n_windows") >= LEAST_SHARE) & (n >= F.least(F.lit(2), "n_windows")) | (F.col("passage_words") >= PASSAGE_WORDS)
+    likely = held.filter(enough(F.size(F.array_distinct(F.flatten("places.found")))))
+    chained = likely.withColumn("chain", F.udf(lambda found: longest_chain(found), "n int, same boolean")("places")).filter(enough(F.col("chain.n")))
+    return chained.select(*place, (F.col("chain.n") / F.col("n_windows")).alias("share"), "passage_words", (~F.col("chain.same")).alias("changed"))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -103,6 +103,24 @@ def test_copied_passage_with_one_changed_mention(spark):
     assert leaks(spark, [item], [item.replace("friend Tom", "friend Tim"), prose(12, 60)]) == {(0, 0)}
 
 
+def test_windows_of_an_item_stand_in_order(spark):
+    question, words = "What is the capital of France?", prose(13, 24).split()
+    parts = [" ".join(words[i : i + 6]) for i in range(0, 24, 6)]
+    scattered = f" {prose(14, 60)} ".join(reversed(parts))
+    longer = " ".join([*words[:8], "now", "and", "then", *words[8:16], "again", *words[16:]])
+    texts = ["Berlin is the capital of Germany.", "So what is the capital of France?", scattered, longer]
+    assert leaks(spark, [question, " ".join(words)], texts) == {(1, 0), (3, 1)}
+
+
+def test_longest_chain():
+    chain = decontaminate.longest_chain
+    assert chain([(5, [0, 1, 2], True)]) == (3, True)
+    assert chain([(5, [0, 1], True), (8, [2, 3], False)]) == (4, False)
+    assert chain([(5, [2, 3], True), (8, [0, 1], True)]) == (2, True)
+    assert chain([(5, [0, 1], True), (500, [2, 3, 4], True)]) == (3, True)
+    assert chain([(8, [0, 1], True), (5, [6, 7], True)]) == (4, True)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.normal(0, 1 + i % 5, 6)]) for i in range(400)]
