@@ -6,7 +6,8 @@ A document repeats an item if it holds enough of the item's windows in the same
 near each other, with few words put in or left out between them.
 Windows with other values count if the slots are consistent: wherever the item repeats a
 value, the document repeats the value that it has in its place. Windows with the item's own
-values always count.
+values always count. Windows that are mostly slots, and items shorter than a window, say too
+little as templates: they are found word for word, by the hash of their words.
 """
 
 from __future__ import annotations
@@ -68,10 +69,14 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hashes_of(sorted(UNITS)))
 
 
-def template_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW):
-    """``text, at, hash, slots`` of every window of ``size`` template words in texts given as
-    flat UTF-8 bytes: the text's number, the window's first word, its hash and the values in
-    its slots (0 for a plain word). Windows that are mostly slots are left out.
+def template_windows(data: np.ndarray, starts: np.ndarray, known: np.ndarray | None = None, short: list[int] | None = None, size: int = WINDOW):
+    """``text, at, hash, slots`` of every window of ``size`` words in texts given as flat UTF-8
+    bytes: the text's number, the window's first word, its hash and the values in its slots
+    (0 for a plain word). Then, for each text, its words and the windows to expect in a copy.
+
+    A window with slots comes by its template, unless it is mostly slots, and by its own
+    words, without slots. So do runs of the lengths in ``short``; if that is None, each text
+    under ``size`` words as a whole. ``known`` tells which hashes are wanted.
 
     Words are runs of ASCII digits or letters and of all non-ASCII bytes.
     """
@@ -98,38 +103,53 @@ def template_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW):
     template[_UNIT_HASHES[place] == code] = _UNIT
     template[_DIGIT[first]] = _NUMBER
     values = np.where(template == code, np.uint64(0), code)
-    hashes = runs(template, size)
     filled = np.concatenate([[0], np.cumsum(values != 0)])
-    use = (text[size - 1 :] == text[: len(hashes)]) & ((filled[size:] - filled[:-size]) * 2 <= size) if len(hashes) else np.zeros(0, bool)
-    chosen = np.flatnonzero(use)
-    slots = np.stack([values[chosen + k] for k in range(size)], axis=1)
-    return text[chosen], chosen, hashes[chosen], slots
-
-
-_WINDOW_SCHEMA = "windows array<struct<at: bigint, hash: bigint, slots: array<bigint>>>, n_windows long"
-
-
-def _windows(rows: DataFrame, keep: list[str], wanted=None) -> DataFrame:
+    filled = filled[size:] - filled[:-size]
+    n_words = np.bincount(text, minlength=len(starts) - 1)
+    inside = lambda n: text[n - 1 :] == text[: max(len(text) - n + 1, 0)]
+    by_template = inside(size) & (filled * 2 <= size)
+    templates = np.bincount(text[np.flatnonzero(by_template)], minlength=len(starts) - 1)
+    kinds = [(template, size, by_template), (code, size, inside(size) & (filled > 0))]
+    for n in range(1, size) if short is None else short:
+        use = inside(n)
+        kinds.append((code, n, use & (n_words[text[: len(use)]] == n) if short is None else use))
+    places, hashes, slots = [], [], []
+    for codes, n, use in kinds:
+        at = np.flatnonzero(use)
+        found = runs(codes, n)[at]
+        if known is not None:
+            wanted = known[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+            at, found = at[wanted], found[wanted]
+        places.append(at)
+        hashes.append(found)
+        slots.append(np.stack([values[at + k] for k in range(size)], axis=1) if codes is template else np.zeros((len(at), size), np.uint64))
+    at = np.concatenate(places)
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    expected = np.where(templates > 0, templates, np.maximum(n_words - size + 1, 1))
+    return text[at], at, np.concatenate(hashes)[order], np.concatenate(slots)[order], n_words, expected
+
+
+_WINDOW_SCHEMA = "windows array<struct<at: bigint, hash: bigint, slots: array<bigint>>>, n_words long, n_windows long"
+
+
+def _windows(rows: DataFrame, keep: list[str], wanted=None, short: list[int] | None = None) -> DataFrame:
     """One row per window, only those whose hash ``wanted`` (a broadcast filter) knows."""
 
     def start():
         known = None if wanted is None else np.unpackbits(np.frombuffer(wanted.value, np.uint8)).view(bool)
 
         def cut(texts: pa.Array) -> list:
-            text, at, hashes, slots = template_windows(*utf8(texts))
-            counts = np.bincount(text, minlength=len(texts))
-            if known is not None:
-                use = known[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                text, at, hashes, slots = text[use], at[use], hashes[use], slots[use]
+            text, at, hashes, slots, n_words, expected = template_windows(*utf8(texts), known, short)
             lists = lambda flat, n: pa.ListArray.from_arrays(pa.array(n, pa.int32()), flat)
             slots = lists(pa.array(slots.ravel().view(np.int64)), np.arange(len(at) + 1) * WINDOW)
             window = pa.StructArray.from_arrays([pa.array(at), pa.array(hashes.view(np.int64)), slots], ["at", "hash", "slots"])
-            return [lists(window, np.searchsorted(text, np.arange(len(texts) + 1))), pa.array(counts, pa.int64())]
+            return [lists(window, np.searchsorted(text, np.arange(len(texts) + 1))), pa.array(n_words, pa.int64()), pa.array(expected, pa.int64())]
 
         return cut
 
     found = map_texts(rows, keep, _WINDOW_SCHEMA, start)
-    return found.select(*keep, "n_windows", F.inline("windows"))
+    return found.select(*keep, "n_words", "n_windows", F.inline("windows"))
 
 
 def longest_chain(places: list) -> tuple[int, bool]:
@@ -156,7 +176,8 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     an item of ``items (item_id, text)``.
 
     ``row_key`` is ``xxhash64(doc_id, text)``. ``changed`` tells that some number, name or
-    unit differs. Null and short texts hold nothing; an item under five words is never found.
+    unit differs. Null and empty texts hold nothing; an item under five words is found
+    word for word.
     """
     spark = docs.sparkSession
     wanted = materialize(_windows(items.filter("text IS NOT NULL"), ["item_id"]), "benchmark_windows")
@@ -164,25 +185,27 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
     bits[[r[0] for r in wanted.select(slot).distinct().toLocalIterator()]] = 1  # a fixed number of slots, whatever the items
     known = spark.sparkContext.broadcast(np.packbits(bits).tobytes())
+    short = [r[0] for r in wanted.filter(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    ours = _windows(keyed, ["doc_id", "row_key"], known).drop("n_windows")
-    theirs = wanted.select("item_id", "n_windows", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    ours = _windows(keyed, ["doc_id", "row_key"], known, short).drop("n_words", "n_windows")
+    theirs = wanted.select("item_id", "n_words", "n_windows", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     pairs = F.filter(F.zip_with("item_slots", "slots", lambda a, b: F.struct(a.alias("theirs"), b.alias("ours"))), lambda p: p["theirs"] != 0)
     place = ["doc_id", "row_key", "item_id"]
     in_place = ours.join(theirs, "hash").groupBy(*place, (F.col("at") - F.col("item_at")).alias("begins")).agg(
-        F.first("n_windows").alias("n_windows"), F.collect_set("item_at").alias("found"),
+        F.first("n_words").alias("n_words"), F.first("n_windows").alias("n_windows"), F.collect_set("item_at").alias("found"),
         F.collect_set(F.when(F.forall(pairs, lambda p: p["theirs"] == p["ours"]), F.col("item_at"))).alias("as_is"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["theirs"])))
     counted = in_place.withColumn("found", F.when(consistent, F.col("found")).otherwise(F.col("as_is"))).filter(F.size("found") > 0)
     same = ~F.exists("slots", lambda p: p["theirs"] != p["ours"])
     held = counted.groupBy(*place).agg(
-        F.first("n_windows").alias("n_windows"), (F.max(F.size("found")) + WINDOW - 1).alias("passage_words"),
+        F.first("n_words").alias("n_words"), F.first("n_windows").alias("n_windows"),
+        F.least(F.max(F.size("found")) + WINDOW - 1, F.first("n_words")).alias("passage_words"),
         F.collect_list(F.struct("begins", "found", same.alias("same"))).alias("places"))
     # A single common window is a common phrase, unless it is the whole item.
-    enough = lambda n: (n / F.col("n_windows") >= LEAST_SHARE) & (n >= F.least(F.lit(2), "n_windows")) | (F.col("passage_words") >= PASSAGE_WORDS)
+    enough = lambda n: (n / F.col("n_windows") >= LEAST_SHARE) & ((n > 1) | (F.col("n_words") <= WINDOW)) | (F.col("passage_words") >= PASSAGE_WORDS)
     likely = held.filter(enough(F.size(F.array_distinct(F.flatten("places.found")))))
     chained = likely.withColumn("chain", F.udf(lambda found: longest_chain(found), "n int, same boolean")("places")).filter(enough(F.col("chain.n")))
-    return chained.select(*place, (F.col("chain.n") / F.col("n_windows")).alias("share"), "passage_words", (~F.col("chain.same")).alias("changed"))
+    return chained.select(*place, F.least(F.lit(1.0), F.col("chain.n") / F.col("n_windows")).alias("share"), "passage_words", (~F.col("chain.same")).alias("changed"))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

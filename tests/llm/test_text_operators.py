@@ -112,6 +112,13 @@ def test_windows_of_an_item_stand_in_order(spark):
     assert leaks(spark, [question, " ".join(words)], texts) == {(1, 0), (3, 1)}
 
 
+def test_short_items_and_items_of_values_are_found_word_for_word(spark):
+    items = ["Solve 3x + 5 = 20", "Name three primes", "Add 3 km, 4 km, 5 km, 6 km and 7 km.", "What is the capital of France?"]
+    texts = [f"{prose(15, 9)}. Solve 3x + 5 = 20. {prose(16, 9)}", "Solve 4x + 6 = 30", "Please name three primes!", "Name three rivers",
+             "Now add 3 km, 4 km, 5 km, 6 km and 7 km.", "Question: What is the capital of France?", ""]
+    assert leaks(spark, items, texts) == {(0, 0), (2, 1), (4, 2), (5, 3)}
+
+
 def test_longest_chain():
     chain = decontaminate.longest_chain
     assert chain([(5, [0, 1, 2], True)]) == (3, True)
