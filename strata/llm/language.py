@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.sample import fold, some_rows
+from strata.llm.sample import fold, some_rows_of_each
 from strata.llm.texts import map_texts, utf8
 from strata.plans.common import read_table
 
@@ -92,7 +92,9 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float =
     wanted = np.array([names.index(x) for x in languages])
     column = pa.array(texts, pa.large_string())
     order = rng.permutation(len(texts))
-    aside, order = order[: len(order) // 10], order[len(order) // 10 :]
+    aside = order[: len(order) // 10]
+    aside = aside[~np.isin(aside, np.unique(wanted, return_index=True)[1])]  # one row of each language stays
+    order = order[~np.isin(order, aside)]
     counted = {}
     for i in order:
         one = utf8(column.slice(int(i), 1))
@@ -125,9 +127,10 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float =
 
 
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model trained on at most ``rows`` documents with a language, outside the held-out fold."""
+    """A model trained on at most ``rows`` documents with a language, outside the held-out fold,
+    with some of every language."""
     known = docs.select("doc_id", "lang").filter(F.col("lang").isNotNull() & (fold("doc_id", FOLDS) != HELD_OUT))
-    chosen = some_rows(known, "doc_id", rows).select("doc_id").distinct()
+    chosen = some_rows_of_each(known, "doc_id", "lang", rows).select("doc_id").distinct()
     data = (docs.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
             .join(F.broadcast(chosen), "doc_id").select("text", "lang").limit(rows).toPandas())
     return train(data["text"].tolist(), data["lang"].tolist())

@@ -11,6 +11,21 @@ def fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
 
 
+#: Rows that each label of a sample gets before the rest is dealt out evenly.
+LEAST_ROWS = 50
+
+
+def some_rows_of_each(rows: DataFrame, key: str, label: str, n: int) -> DataFrame:
+    """At most ``n`` rows as in ``some_rows``, with every value of ``label``: a rare one gives
+    up to ``LEAST_ROWS``, or fewer where there are very many labels."""
+    counts = rows.groupBy(label).count().collect()  # one row per label
+    least = min(LEAST_ROWS, 0.95 * n / 2 / max(len(counts), 1))
+    even = (0.95 * n - least * len(counts)) / max(sum(r[1] for r in counts), 1)
+    shares = rows.sparkSession.createDataFrame([(r[0], min(1.0, even + least / r[1])) for r in counts], f"`{label}` string, share double")
+    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000))
+    return rows.join(F.broadcast(shares), label).filter(place < F.col("share") * 1_000_000).drop("share").limit(n)
+
+
 def some_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
     """At most ``n`` rows, spread evenly over the values of ``key``: the same ones each time
     unless single keys repeat very often."""

@@ -189,6 +189,13 @@ def test_language_and_rejection():
     assert names == ["x", "y", "und", "und", "x"] and scores[2] == scores[3] == 0 and (scores <= 1).all()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, prose(i, 12), "x") for i in range(3_000)] + [(5_000 + i, prose(i, 12).replace("a", "ö").replace("e", "u"), "y") for i in range(12)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 200)
+    assert model.names == ["x", "y"]
+    assert model.predict(pa.array([rows[-1][1], rows[0][1]], pa.large_string()))[0] == ["y", "x"]
+
+
 def test_packing_plan_has_no_gaps(docs):
     rng = np.random.default_rng(1)
     for lengths in (rng.integers(1, 257, 3_000), np.full(90, 100), np.array([256]), np.array([], int)):
