@@ -18,12 +18,16 @@ Text decodes through ISO-8859-1, which maps every byte to one character, then
 from __future__ import annotations
 
 import codecs
-from collections.abc import Sequence
+import dataclasses
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.copybook import Item, parse_copybook
+
 # Byte b (1..255) read as ISO-8859-1 is chr(b); code page 037 reads it as CP037[b - 1].
 # Byte 0 maps to itself in both and is left out, as translate would delete it.
 _BYTES = bytes(range(1, 256))
@@ -93,6 +97,88 @@ def decode_records(df: DataFrame, layout: Sequence[Field], record: str = "record
     return df.select(*[field_expr(rec, f).alias(f.name) for f in layout], *keep)
 
 
+# --- layouts from copybooks -------------------------------------------------------------
+
+def _number(raw: Column, item: Item) -> Column:
+    """A zoned, packed or binary number, NULL if a digit or the sign is invalid."""
+    h = F.hex(raw)
+    if item.kind == "binary":
+        # Subtracting the sign bit's weight twice gives the negative values.
+        unsigned = F.conv(h, 16, 10).cast("decimal(20,0)")
+        value = F.when(F.lit(item.signed) & (F.substring(h, 1, 1) >= "8"), unsigned - F.lit(Decimal(2 ** (8 * item.length)))).otherwise(unsigned)
+        whole = F.when(F.length(h) == 2 * item.length, value)
+    else:
+        n = 2 * item.length
+        if item.kind == "packed":
+            digits, sign = F.substring(h, 1, n - 1), F.substring(h, n, 1)
+        else:
+            digits = F.concat(F.regexp_replace(F.substring(h, 1, n - 2), "F([0-9])", "$1"), F.substring(h, n, 1))
+            sign = F.substring(h, n - 1, 1)
+        length = n - 1 if item.kind == "packed" else item.digits
+        ok = (F.length(digits) == length) & digits.rlike(r"\A[0-9]+\z") & sign.isin(*(("C", "D", "F") if item.signed or item.kind == "packed" else ("F",)))
+        value = digits.try_cast("decimal(31,0)")
+        whole = F.when(ok, F.when(sign == "D", -value).otherwise(value))
+    if not item.scale:
+        return whole.cast("long")
+    return (whole.cast(f"decimal({item.digits + 10 - item.scale},0)") / F.lit(10**item.scale)).try_cast(f"decimal({item.digits},{item.scale})")
+
+
+def _list(item: Item, record: Column, first: Column, times: Column) -> Column:
+    """The entries of an item that occurs ``times`` times, as structs of its fields."""
+    one = item if item.kind is None else Item(item.level, "", children=[dataclasses.replace(item, occurs=None, depending=None)])
+    entry = lambda k: F.struct(*(v.alias(n) for n, v in _columns(one, record, first + (k - 1) * item.length, {})[0]))
+    return F.when(times > 0, F.transform(F.sequence(F.lit(1), times), entry)).otherwise(F.array())
+
+
+def _columns(group: Item, record: Column, at: Column, known: dict[str, Column]):
+    """``name, value`` of every field under ``group``, and the place behind it."""
+    out, places = [], {}
+    for item in group.children:
+        behind = at
+        if item.redefines:
+            at = places[item.redefines]
+        places[item.name] = at
+        if item.occurs:
+            times = F.lit(item.occurs)
+            if item.depending:
+                times = F.greatest(F.lit(0), F.least(times, F.coalesce(known[item.depending], F.lit(0)))).cast("int")
+            value, end = _list(item, record, at, times), at + times * item.length
+            pairs = [(item.name, value)]
+        elif item.kind is None:
+            pairs, end = _columns(item, record, at, known)
+        else:
+            raw = F.substring(record, at, F.lit(item.length))
+            value = F.regexp_replace(cp037_text(raw), " +$", "") if item.kind == "text" else _number(raw, item)
+            pairs, end = [(item.name, value)], at + item.length
+            known[item.name] = value
+        out += [p for p in pairs if p[0] != "filler"]
+        at = behind if item.redefines else end
+    return out, at
+
+
+def decode_copybook(df: DataFrame, copybook: str, holds: Mapping[str, str] | None = None, record: str = "record",
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record with the fields of a copybook as columns; a list is an array of structs.
+
+    Where groups redefine each other, ``holds`` gives the condition, over the other fields, under
+    which a group's fields count; they are NULL otherwise. A list of varying length has as many
+    entries as its count field says, and later fields follow its last entry.
+    """
+    fields, _ = _columns(parse_copybook(copybook), F.col(record), F.lit(1), {})
+    plain = df.select(*(v.alias(n) for n, v in fields), *keep)
+    groups = {}
+
+    def members(item: Item, inside: str | None) -> None:
+        for child in item.children:
+            group = child.name if child.name in (holds or {}) else inside
+            groups[child.name] = group
+            if not child.occurs:
+                members(child, group)
+
+    members(parse_copybook(copybook), None)
+    return plain.select(*(F.when(F.expr(holds[groups[c]]), F.col(c)).alias(c) if groups.get(c) else F.col(c) for c in plain.columns))
+
+
 # The account-master layout of the ledger feed (offset, length, kind).
 ACCOUNT_MASTER_LAYOUT = (
     Field("account_number", 0, 12, "zoned"),

@@ -51,7 +51,7 @@ def account_spend_vs_master(spark, tables, month_start: dt.date = dt.date(2024,
     txn = approved(read_table(spark, tables, "card_txn_raw"))
     acct = F.trim("account_id")
     t = txn_time("txn_ts")
-    spend = (txn.filter(acct.rlike("^AC[0-9]{10}$") & (t >= F.lit(dt.datetime.combine(month_start, dt.time())))
+    spend = (txn.filter(acct.rlike(r"\AAC[0-9]{10}\z") & (t >= F.lit(dt.datetime.combine(month_start, dt.time())))
                         & (t < F.lit(dt.datetime.combine(month_end, dt.time())))
                         & amount_value("amount").isNotNull())
              .groupBy(F.substring(acct, 3, 10).cast("long").alias("account_number"))

@@ -4,7 +4,7 @@ Each job takes a spec dict, a ``RunContext`` and a ``Warehouse``:
 
 ``source``       ``{type: file, properties: {source_path, format, extension, options,
                  discover: {type: date_hierarchy, last_n_days, end_date}, multi_split,
-                 columns, layout, record_length}}`` or ``{type: table, table}``
+                 columns, layout, record_length, copybooks, schema, holds}}`` or ``{type: table, table}``
 ``transform``    silver: ``with_columns``, ``standardize``, quality checks, ``casts``,
                  ``derive``, ``filters``, ``select``, ``steps`` (in that order); gold: ``filters``,
                  ``with_columns``, ``aggregations: {group_by, metrics, global}``
@@ -24,14 +24,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.context import RunContext, materialize
 from strata.functions.hashing import row_hash
 from strata.operators import audit, columns, masking, quality
-from strata.operators.aggregate import dedup_rows, group_aggregate
-from strata.operators.ebcdic import ACCOUNT_MASTER_LAYOUT, ACCOUNT_MASTER_RECORD_LENGTH, Field, decode_records
+from strata.operators.aggregate import dedup_rows, group_aggregate, union_by_name
+from strata.operators.ebcdic import ACCOUNT_MASTER_LAYOUT, ACCOUNT_MASTER_RECORD_LENGTH, Field, decode_copybook, decode_records
 from strata.sources import files as src
-from strata.sources.records import read_records
+from strata.sources.records import read_bytes, read_records, read_varying_records
 from strata.sources.split_csv import header_mode, read_split_csv
 from strata.sinks.tables import Warehouse
 
@@ -67,7 +68,7 @@ def _append_history(wh: Warehouse, rows: DataFrame, spec: Mapping) -> None:
     wh.append(rows, spec.get("audit", {}).get("history_table", HISTORY_TABLE))
 
 
-def _record_failure(spark, wh, spec, ctx, error, failed_rows: DataFrame | None) -> None:
+def record_failure(spark, wh, spec, ctx, error, failed_rows: DataFrame | None) -> None:
     if failed_rows is not None:
         _append_history(wh, failed_rows, spec)
     wh.append(audit.error_row(spark, ctx, error), spec.get("audit", {}).get("error_table", ERROR_TABLE))
@@ -98,6 +99,25 @@ def discover(spark: SparkSession, props: Mapping, landing: src.Landing, as_of: d
     return files.select("file_path", "file_name", "file_size", "modified_ts")
 
 
+def read_by_copybook(files: DataFrame, copybooks: DataFrame, schema: str, holds: Mapping[str, str] | None,
+                     landing: src.Landing) -> DataFrame:
+    """Files with records of varying length, each decoded by the copybook delivered for it.
+
+    ``copybooks (file_path, copybook)`` names each file's copybook by path. Fields reach the
+    columns of ``schema`` by name, wherever a copybook puts them. See ``decode_copybook`` for ``holds``.
+    """
+    listed = files.join(copybooks, "file_path", "left").select("file_path", "file_size", "copybook")
+    wanted = T.StructType.fromDDL(f"{schema}, file_name string, file_path string, record_no bigint")
+    parts = []
+    for (book,) in listed.select("copybook").distinct().collect():  # few layouts, whatever the number of files
+        if book is None:
+            raise ValueError("some files have no copybook")
+        records = read_varying_records(listed.filter(F.col("copybook") == book), landing)
+        keep = [F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"), "file_path", "record_no"]
+        parts.append(decode_copybook(records, read_bytes(landing.to_physical(book)).decode(), holds, keep=keep).to(wanted))
+    return union_by_name(parts)
+
+
 def read_source_files(spark: SparkSession, props: Mapping, paths: Sequence[str], landing: src.Landing) -> DataFrame:
     fmt = props["format"].lower()
     options = dict(props.get("options") or {})
@@ -118,6 +138,8 @@ def read_source_files(spark: SparkSession, props: Mapping, paths: Sequence[str],
         return src.scan_json(spark, paths, props.get("schema"), options, landing)
     if fmt in ("text", "txt"):
         return src.scan_text(spark, paths, options, landing)
+    if fmt == "ebcdic" and props.get("copybooks") is not None:
+        return read_by_copybook(props["_manifest"], props["copybooks"], props["schema"], props.get("holds"), landing)
     if fmt == "ebcdic":
         layout = [Field(*f) if not isinstance(f, Field) else f for f in props.get("layout", ACCOUNT_MASTER_LAYOUT)]
         length = int(props.get("record_length", ACCOUNT_MASTER_RECORD_LENGTH))
@@ -153,7 +175,8 @@ def run_bronze(
 ) -> LoadResult:
     """Lands the discovered files in the bronze table and reconciles each file.
 
-    No files: nothing is written and no history row is added. On failure every
+    No files: nothing is written and no history row is added. Files without content are recorded
+    with zero counts, also where there are no others. On failure every
     discovered file is recorded as Failed with zero counts, one error record is
     appended, and the error is re-raised. Control tables go to ``audit_wh`` when given
     (for example a separate control catalog), else next to the target.
@@ -167,7 +190,11 @@ def run_bronze(
     full = files.filter("file_size > 0")  # an empty file is recorded, with no rows, but not read
     paths = src.paths_of(full, landing)
     if not paths:
-        return LoadResult(target, wrote=False)
+        none = files.select("file_path", F.lit(0).alias("rows")).limit(0)
+        history = audit.history_rows(audit.reconcile_files(files, none, none), ctx, target, mode)
+        if not history.isEmpty():
+            _append_history(audit_wh, history, spec)
+        return LoadResult(target, wrote=False, history=history)
     try:
         raw = read_source_files(spark, {**props, "_manifest": full}, paths, landing)
         batch = bronze_transform(raw, spec, ctx)
@@ -179,7 +206,7 @@ def run_bronze(
         _append_history(audit_wh, history, spec)
         return LoadResult(target, True, history, batch)
     except Exception as e:
-        _record_failure(spark, audit_wh, spec, ctx, e, audit.failed_file_rows(files, ctx, target, mode))
+        record_failure(spark, audit_wh, spec, ctx, e, audit.failed_file_rows(files, ctx, target, mode))
         raise
     finally:
         files.unpersist()
@@ -300,7 +327,7 @@ def run_silver(
         _append_history(wh, history, spec)
         return LoadResult(target, True, history, annotated)
     except Exception as e:
-        _record_failure(spark, wh, spec, ctx, e, None)
+        record_failure(spark, wh, spec, ctx, e, None)
         raise
 
 
@@ -333,5 +360,5 @@ def run_gold(
         _append_history(wh, history, spec)
         return LoadResult(target, True, history, out)
     except Exception as e:
-        _record_failure(spark, wh, spec, ctx, e, None)
+        record_failure(spark, wh, spec, ctx, e, None)
         raise

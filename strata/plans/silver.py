@@ -22,7 +22,7 @@ from strata.plans.common import (
     AMOUNT_VALUE_SQL, APPROVED_SQL, FOLDER_DATE_SQL, TXN_CODE_COLUMNS, TXN_COLUMNS, TXN_DATA_COLUMNS, TXN_FEEDS,
     TXN_TIME_SQL, read_table, txn_texts, txn_typed,
 )
-from strata.plans.pipelines import EXCEPTION_TABLE, HISTORY_TABLE, SUMMARY_TABLE, run_gold, run_silver
+from strata.plans.pipelines import EXCEPTION_TABLE, HISTORY_TABLE, SUMMARY_TABLE, record_failure, run_gold, run_silver
 from strata.sinks.tables import Warehouse
 
 SILVER_COLUMNS = tuple("txn_time" if c == "txn_ts" else c for c in TXN_COLUMNS)
@@ -71,8 +71,12 @@ def refine_feeds(spark: SparkSession, txn: DataFrame, rules_table: DataFrame, wh
     combined["rule_scope"] = "__rule_table"
     combined["transform"]["with_columns"] = [
         {"name": "__rule_table", "expr": F.concat(txn_feed("file_path"), F.lit("_txn_raw"))}]
-    annotated, _ = silver_transform(txn.filter(txn_feed("file_path").isin(list(feeds))), combined)
-    annotated = materialize(masking.mask_columns(annotated, mask), "silver-feeds")
+    try:
+        annotated, _ = silver_transform(txn.filter(txn_feed("file_path").isin(list(feeds))), combined)
+        annotated = materialize(masking.mask_columns(annotated, mask), "silver-feeds")
+    except Exception as e:
+        record_failure(spark, wh, combined, ctx.with_layer("silver"), e, None)
+        raise
     results = []
     for feed in feeds:
         batch = annotated.filter(txn_feed("file_path") == feed)
