@@ -1,11 +1,12 @@
 """Joins documents whose word n-grams have a Jaccard similarity of at least a threshold.
 
 1. Documents with equal n-gram sets form a class; one member stands for it from here on.
-2. A MinHash LSH forest proposes candidates. Each tree is a sorted prefix trie of
-   signatures. Matched prefixes are shortened level by level until the trees together find
-   a pair at the threshold with the target recall. Classes that share a prefix in some
-   tree are tied to the smallest one there, never to each other pair by pair.
-3. Tied classes are verified in blocks of bounded size: a task computes all exact
+2. A MinHash LSH forest proposes candidates. Each tree is a prefix trie over its signatures,
+   held as sorted paths below a bucket. The longest prefixes are matched first. Classes that
+   share one become one group, which goes on to the next shorter prefix as a single row per
+   trie node, until the prefix is so short that the trees together find a pair at the
+   threshold with the target recall. A large group of near copies thus soon is a few rows.
+3. The classes of a group are verified in blocks of bounded size: a task computes all exact
    similarities of two blocks at once and only returns, for each class, how many documents
    it is linked to and the group it falls into.
 """
@@ -13,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +23,18 @@ from pyspark.sql import functions as F
 
 from strata.context import materialize, ship_library
 from strata.llm.shingles import shingle_set
-from strata.llm.texts import map_texts
+from strata.llm.texts import map_texts, split_by_keys, unused_name
 from strata.plans.common import read_table
 
 WORDS, THRESHOLD = 5, 0.8
-TREES, DEPTH, RECALL = 32, 10, 0.9999
+TREES, DEPTH, RECALL = 24, 8, 0.9999
 #: Classes, and n-grams, that one block of the verification holds, about.
 BLOCK_ROWS, BLOCK_GRAMS = 1_024, 2_000_000
 _COLUMNS = 4_096
 
 
 def prefix_length(threshold: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
-    """The longest prefix with which ``trees`` tries find a pair of similarity ``threshold``
+    """The length down to which prefixes are shortened: the longest with which ``trees`` tries find a pair of similarity ``threshold``
     with probability ``recall``."""
     length = depth
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
@@ -41,22 +43,35 @@ def prefix_length(threshold: float, trees: int = TREES, depth: int = DEPTH, reca
 
 
 class Forest:
-    """MinHash signatures of n-gram sets, as one hash per tree of the prefix matched there."""
+    """MinHash signatures of n-gram sets, as a place in the trie of each tree.
+
+    The first ``length`` hashes of a tree name a bucket, which is the shortest prefix ever matched.
+    The others are a path below it: ``bits`` bits for each, the first one on top, so that paths
+    sort like the signatures and a shift shortens them.
+    """
 
     def __init__(self, threshold: float):
         rng = np.random.default_rng(11)
         self.length = prefix_length(threshold)
-        n = TREES * self.length
+        self.below = DEPTH - self.length
+        self.bits = 62 // max(self.below, 1)
+        n = TREES * DEPTH
         self.factor = rng.integers(1, 1 << 63, n, np.uint64) | np.uint64(1)
         self.shift = rng.integers(0, 1 << 63, n, np.uint64)
-        self.weight = rng.integers(1, 1 << 63, n, np.uint64).reshape(TREES, -1) | np.uint64(1)
+        self.weight = rng.integers(1, 1 << 63, (TREES, self.length), np.uint64) | np.uint64(1)
 
-    def prefixes(self, grams: np.ndarray) -> np.ndarray:
+    def places(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket and the path in every tree."""
         least = np.full(len(self.factor), np.iinfo(np.uint64).max, np.uint64)
         for i in range(0, len(grams), 1_024):
             least = np.minimum(least, (grams[i : i + 1_024, None] * self.factor + self.shift).min(axis=0))
-        mixed = ((least ^ (least >> np.uint64(31))).reshape(TREES, -1) * self.weight).sum(axis=1, dtype=np.uint64)
-        return mixed ^ (mixed >> np.uint64(32)) ^ np.arange(TREES, dtype=np.uint64)
+        mixed = (least ^ (least >> np.uint64(31))).reshape(TREES, DEPTH)
+        bucket = (mixed[:, : self.length] * self.weight).sum(axis=1, dtype=np.uint64)
+        bucket ^= (bucket >> np.uint64(32)) ^ np.arange(TREES, dtype=np.uint64)
+        path = np.zeros(TREES, np.uint64)
+        for k in range(self.length, DEPTH):
+            path = (path << np.uint64(self.bits)) | ((mixed[:, k] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits))
+        return bucket.view(np.int64), path.view(np.int64)
 
 
 def _class_of(grams: np.ndarray) -> int:
@@ -67,26 +82,26 @@ def _class_of(grams: np.ndarray) -> int:
 
 
 def signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """``doc_id, row_key, class, grams, prefixes`` for every row. A text without words is a
-    class of its own, with no prefixes."""
+    """``doc_id, row_key, class, grams, buckets, paths`` for every row. A text without words is a
+    class of its own, with no place in the forest."""
 
     def start():
         forest = Forest(threshold)
 
         def sign(texts: pa.Array) -> list:
-            classes, sizes, prefixes, last = [], [], [], {}
+            classes, sizes, buckets, paths, last = [], [], [], [], {}
             for text in texts.to_pylist():
                 if text not in last:
                     grams = shingle_set(text, words)
-                    last[text] = _class_of(grams), len(grams), forest.prefixes(grams).view(np.int64) if len(grams) else []
-                for column, value in zip((classes, sizes, prefixes), last[text]):
+                    last[text] = _class_of(grams), len(grams), *(forest.places(grams) if len(grams) else ([], []))
+                for column, value in zip((classes, sizes, buckets, paths), last[text]):
                     column.append(value)
-            return [pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
+            return [pa.array(c, t) for c, t in zip((classes, sizes, buckets, paths), [pa.int64()] * 2 + [pa.list_(pa.int64())] * 2)]
 
         return sign
 
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    signed = map_texts(keyed, ["doc_id", "row_key"], "class long, grams long, prefixes array<bigint>", start)
+    signed = map_texts(keyed, ["doc_id", "row_key"], "class long, grams long, buckets array<bigint>, paths array<bigint>", start)
     return signed.withColumn("class", F.when(F.col("grams") > 0, F.col("class")).otherwise(F.col("row_key")))
 
 
@@ -106,11 +121,45 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def tied_classes(classes: DataFrame) -> DataFrame:
-    """``a, b``: each class with the smallest class that shares a prefix with it in a tree."""
-    prefixes = classes.select("class", F.explode("prefixes").alias("prefix"))
-    shared = prefixes.groupBy("prefix").agg(F.min("class").alias("b"), F.max("class").alias("most")).filter("b < most").drop("most")
-    return prefixes.join(shared, "prefix").filter("class != b").select(F.col("class").alias("a"), "b").distinct()
+def _roots(ties: DataFrame) -> DataFrame:
+    """``node, root`` for ties ``node, near`` of every node to a smaller one: where they lead to."""
+    while True:
+        far = ties.select(F.col("node").alias("near"), F.col("near").alias("far"))
+        moved = materialize(ties.join(far, "near", "left").select("node", F.coalesce("far", "near").alias("near"), F.col("far").isNotNull().alias("moved")), "roots")
+        ties = moved.select("node", "near")
+        if moved.filter("moved").isEmpty():
+            return ties.withColumnRenamed("near", "root")
+
+
+def grouped_classes(classes: DataFrame, threshold: float) -> DataFrame:
+    """``class, component``: the smallest class that is reached over shared prefixes, for every
+    class that shares a bucket.
+
+    In each round a group ties itself to the smallest group that it meets at any trie node: one
+    tie per group, however many groups meet there. Longer prefixes get one round each; at the
+    shortest one, rounds go on until no node holds two groups.
+    """
+    forest = Forest(threshold)
+    places = classes.select(F.col("class").alias("node"), F.explode(F.arrays_zip("buckets", "paths")).alias("p")).select("node", "p.buckets", "p.paths")
+    shared = places.groupBy("buckets").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").select("buckets")
+    places = materialize(places.join(shared, "buckets"), "places")
+    groups = materialize(places.select(F.col("node").alias("class"), F.col("node").alias("component")).distinct(), "groups")
+    left = forest.below
+    while True:
+        trie_node = ["buckets", "paths"]
+        least = places.groupBy(*trie_node).agg(F.min("node").alias("near"), F.max("node").alias("most")).filter("near < most").drop("most")
+        ties = materialize(places.join(least, trie_node).filter("node != near").groupBy("node").agg(F.min("near").alias("near")), "ties")
+        if not ties.isEmpty():
+            roots = _roots(ties)
+            places = places.join(roots, "node", "left").select(F.coalesce("root", "node").alias("node"), *trie_node)
+            groups = materialize(groups.join(roots.withColumnRenamed("node", "component"), "component", "left")
+                                 .select("class", F.coalesce("root", "component").alias("component")), "groups")
+        elif not left:
+            return groups
+        if left:
+            left -= 1
+            places = places.withColumn("paths", F.shiftright("paths", forest.bits))
+        places = materialize(places.distinct(), "places")
 
 
 def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -160,7 +209,9 @@ def verified(docs: DataFrame, candidates: DataFrame, words: int, threshold: floa
     """``class, linked, near``: exact links inside each component of ``candidates``."""
     size = candidates.groupBy("component").agg(F.greatest(F.ceil(F.sum("grams") / BLOCK_GRAMS), F.ceil(F.count("*") / BLOCK_ROWS)).cast("int").alias("blocks"))
     dealt = candidates.join(size, "component").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-    texts = dealt.join(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text"), "row_key")
+    dealt = materialize(dealt.drop("grams"), "dealt")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    texts = split_by_keys(keyed, "row_key", dealt)[0].join(dealt, "row_key")
 
     def start():
         return lambda column: [pa.array([shingle_set(t, words).tobytes() for t in column.to_pylist()], pa.binary())]
@@ -204,9 +255,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, threshold: float = TH
     signed = materialize(signatures(docs, words, threshold), "signatures")
     classes = materialize(signed.groupBy("class").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.max("grams").alias("grams"),
-        F.first("prefixes").alias("prefixes")), "classes")
-    tied = components(tied_classes(classes))
-    candidates = classes.drop("prefixes", "first_id").join(tied, F.col("class") == F.col("node")).drop("node")
+        F.first("buckets").alias("buckets"), F.first("paths").alias("paths")), "classes")
+    candidates = classes.select("class", "copies", "row_key", "grams").join(grouped_classes(classes, threshold), "class")
     links = materialize(verified(docs, candidates, words, threshold), "links")
     near = components(links.filter("near != class").select(F.col("class").alias("a"), F.col("near").alias("b")))
     linked = links.groupBy("class").agg(F.sum("linked").alias("linked"))
@@ -220,12 +270,20 @@ def similar_documents(docs: DataFrame, words: int = WORDS, threshold: float = TH
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each class of similar documents, the one with the smallest id;
-    texts without words all stay."""
+    texts without words all stay, and one of rows that repeat as a whole."""
+    found = similar_documents(docs)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
-    kept = similar_documents(docs).groupBy("group_key").agg(first).select(F.col("first.row_key").alias("kept_key"))
-    keyed = docs.withColumn("kept_key", F.xxhash64("doc_id", "text"))
-    # A row that repeats as a whole has one key.
-    return keyed.join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"]).select(*docs.columns)
+    kept = found.groupBy("group_key").agg(first).select(F.col("first.row_key").alias("row_key"), F.lit(True).alias("kept"))
+    rows = found.groupBy("row_key").agg(F.count("*").alias("n")).join(kept, "row_key", "left")
+    # Most documents stay as they are: only the keys of the others are joined, and only rows that
+    # repeat as a whole are compared.
+    others = materialize(rows.filter("kept IS NULL OR n > 1").select("row_key", F.coalesce("kept", F.lit(False)).alias("kept")), "others")
+    key = unused_name(docs, "row_key")
+    others = others.withColumnRenamed("row_key", key)
+    near, single = split_by_keys(docs.withColumn(key, F.xxhash64("doc_id", "text")), key, others)
+    repeated = near.join(others.filter("kept").select(key), key, "left_semi").dropDuplicates([key])
+    parts = [single, near.join(others.select(key), key, "left_anti"), repeated]
+    return reduce(DataFrame.unionByName, [part.select(*docs.columns) for part in parts])
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.context import ship_library
@@ -40,6 +41,30 @@ def map_texts(docs: DataFrame, keep: list[str], schema: str, start: Callable) ->
     return rows.mapInArrow(run, out)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+#: Slots of keys; a broadcast table of them has no more rows than this.
+KEY_SLOTS = 1 << 20
+
+
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that may have one of ``keys``, and those that have none for certain.
+
+    Keys are told apart by slots, of which there is a fixed number, so this needs no shuffle of
+    the rows however many keys there are. Only the first part has to be joined with ``keys``.
+    """
+    slot = lambda: F.pmod(F.col(key), F.lit(KEY_SLOTS))
+    name = unused_name(rows, "key_slot")
+    taken = F.broadcast(keys.select(slot().alias(name)).distinct())
+    return tuple(rows.join(taken, slot() == taken[name], how) for how in ("left_semi", "left_anti"))
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """``(first row, number of rows)`` of runs of texts that hold about ``limit`` bytes."""
     _, starts = utf8(texts)

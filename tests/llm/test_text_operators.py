@@ -53,7 +53,7 @@ def test_similarity_matrix_in_blocks():
     sets += [s[: int(len(s) * 0.8) + 1] for s in sets]
     want = [[len(np.intersect1d(a, b)) / len(np.union1d(a, b)) >= 0.8 for b in sets] for a in sets]
     assert (jaccard_join.similar(sets, sets, 0.8) == np.array(want)).all()
-    assert jaccard_join.prefix_length(0.8) == 6 and len(shingle_set("a b", 5)) == 1 and not len(shingle_set("", 5))
+    assert jaccard_join.prefix_length(0.8) == 5 and len(shingle_set("a b", 5)) == 1 and not len(shingle_set("", 5))
 
 
 def test_license_places_and_notices(spark):
