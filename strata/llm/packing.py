@@ -17,6 +17,7 @@ where they are made, and a join with the plan gives each its place.
 
 from __future__ import annotations
 
+import struct
 import zlib
 
 import numpy as np
@@ -161,7 +162,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
     json = docs.sparkSession.sparkContext.broadcast(tokenizer_json("word_bpe_49k.json", tokenizer))
 
     def start():
-        memory = remembered("ids", json.value, lambda ids: np.array(ids, "<u4").tobytes(), b"".join, lower_words)
+        memory = remembered("ids", json.value, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"".join, lower_words, letters=True)
         made, task = [0] * (capacity + 1), TaskContext.get().partitionId()
 
         def cut(texts: pa.Array) -> list:

@@ -12,13 +12,14 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable
+from json import dumps, loads
 from pathlib import Path
 
 #: Characters that Python calls white space and Unicode (and the tokenizers) don't.
 _CONTROL_SPACES = re.compile("[\x1c-\x1f]")
 _PIECES = re.compile(r"\s*\S+|\s+")
-#: Remembered pieces per worker; beyond it, memory is emptied and filled anew.
-MEMORY = 600_000
+#: Remembered pieces per worker; beyond it, only those of the texts at hand stay.
+MEMORY = 1_200_000
 _LONG_PIECE = 64
 #: Letters whose lower case depends on the program or the context.
 _ODD_CASE = re.compile("[\u0130\u03a3]")
@@ -39,6 +40,17 @@ def load(json: str):
     return Tokenizer.from_str(json)
 
 
+def load_for_letters(json: str):
+    """A tokenizer for words that normalising and splitting wouldn't change: it does neither."""
+    parts = loads(json)
+    steps = parts["pre_tokenizer"].get("pretokenizers", [parts["pre_tokenizer"]])
+    return load(dumps({**parts, "normalizer": None, "pre_tokenizer": steps[-1]}))
+
+
+def _only_letters(word: str) -> bool:
+    return word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word)
+
+
 def with_spaces(text: str) -> list[str]:
     """Words with the white space before them, which byte-level vocabularies encode."""
     return _PIECES.findall(text)
@@ -52,7 +64,8 @@ def lower_words(text: str) -> list[str]:
 def _ends_in_letter(word: str) -> bool:
     """Whether a word's last character is still a letter once it is normalised: some letters
     become a letter and a mark, and a mark joins the full stop or comma after it."""
-    return unicodedata.normalize("NFC", word[-1:].lower())[-1:].isalpha()
+    last = word[-1:]
+    return last.isalpha() and (last.isascii() or unicodedata.normalize("NFC", last.lower())[-1:].isalpha())
 
 
 class PieceMemory:
@@ -60,42 +73,48 @@ class PieceMemory:
 
     ``cut`` splits a text into pieces and ``total`` joins the values of its pieces. Two
     values join with ``+``: a full stop or comma after a letter is a token boundary too, so
-    a word is encoded once, whatever follows it.
+    a word is encoded once, whatever follows it. ``letters``, if given, encodes words of
+    lower-case letters alone.
     """
 
-    def __init__(self, tokenizer, value: Callable, total: Callable, cut: Callable[[str], list[str]]):
+    def __init__(self, tokenizer, value: Callable, total: Callable, cut: Callable[[str], list[str]], letters=None):
+        self.letters = letters
         self.tokenizer, self.value, self.total, self.cut, self.known = tokenizer, value, total, cut, {}
 
     def of(self, texts: list[str]) -> list:
         cut = [[t] if _CONTROL_SPACES.search(t) else self.cut(t) for t in texts]
-        if len(self.known) > MEMORY:
-            self.known = {}
-        known, parts = self.known, {}
-        for piece in set().union(*cut).difference(known):
-            ends = piece[-1:] in (".", ",") and _ends_in_letter(piece[:-1])
-            parts[piece] = (piece[:-1], piece[-1]) if ends else (piece,)
-        self._encode(list(set().union(*parts.values()).difference(known)))
-        for piece, own in parts.items():
-            if len(own) == 2:
-                known[piece] = known[own[0]] + known[own[1]]
-        out = [self.total(map(known.__getitem__, pieces)) for pieces in cut]
-        for piece in [p for p in known if len(p) > _LONG_PIECE] if any(len(p) > _LONG_PIECE for p in parts) else []:
+        pieces = set().union(*cut)
+        if len(self.known) > MEMORY:  # frequent pieces are in these texts too, so they stay
+            self.known = {p: self.known[p] for p in pieces.intersection(self.known)}
+        known, new = self.known, pieces.difference(self.known)
+        self._learn(new)
+        out = [self.total(map(known.__getitem__, own)) for own in cut]
+        for piece in [p for p in new if len(p) > _LONG_PIECE]:
             del known[piece]
         return out
 
-    def _encode(self, pieces: list[str]) -> None:
-        for first in range(0, len(pieces), 10_000):
-            some = pieces[first : first + 10_000]
-            for piece, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = self.value(e.ids)
+    def _learn(self, new: set[str]) -> None:
+        marked = [p for p in new if p.endswith((".", ",")) and _ends_in_letter(p[:-1])]
+        plain = new.difference(marked)
+        plain.update([p[:-1] for p in marked], [p[-1] for p in marked])
+        plain.difference_update(self.known)
+        simple = {p for p in plain if _only_letters(p)} if self.letters else set()
+        for tokenizer, pieces in ((self.letters, list(simple)), (self.tokenizer, list(plain - simple))):
+            for first in range(0, len(pieces), 10_000):
+                some = pieces[first : first + 10_000]
+                found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+                self.known.update(zip(some, [self.value(e.ids) for e in found]))
+        for piece in marked:
+            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
 
 
 _LOADED: dict = {}
 
 
-def remembered(key: str, json: str, *how: Callable) -> PieceMemory:
-    """This worker's memory for ``key``; it lasts from task to task."""
+def remembered(key: str, json: str, *how: Callable, letters: bool = False) -> PieceMemory:
+    """This worker's memory for ``key``; it lasts from task to task. ``letters`` is for
+    vocabularies that drop case and white space."""
     found = _LOADED.get(key)
     if found is None or found[0] != json:
-        found = _LOADED[key] = (json, PieceMemory(load(json), *how))
+        found = _LOADED[key] = (json, PieceMemory(load(json), *how, load_for_letters(json) if letters else None))
     return found[1]
