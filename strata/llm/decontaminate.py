@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.context import materialize
 from strata.llm.shingles import runs
-from strata.llm.texts import map_texts, utf8
+from strata.llm.texts import map_texts, split_by_keys, unused_name, utf8
 from strata.plans.common import read_table
 
 WINDOW = 5
@@ -172,11 +172,11 @@ def longest_chain(places: list) -> tuple[int, bool]:
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id, row_key, item_id, share, passage_words, changed`` for each document that holds
+    """``doc_id, row_key, item_id, share, passage_words, changed, n_words`` for each document that holds
     an item of ``items (item_id, text)``.
 
     ``row_key`` is ``xxhash64(doc_id, text)``. ``changed`` tells that some number, name or
-    unit differs. Null and empty texts hold nothing; an item under five words is found
+    unit differs, ``n_words`` is the item's length. Null and empty texts hold nothing; an item under five words is found
     word for word.
     """
     spark = docs.sparkSession
@@ -205,13 +205,16 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     enough = lambda n: (n / F.col("n_windows") >= LEAST_SHARE) & ((n > 1) | (F.col("n_words") <= WINDOW)) | (F.col("passage_words") >= PASSAGE_WORDS)
     likely = held.filter(enough(F.size(F.array_distinct(F.flatten("places.found")))))
     chained = likely.withColumn("chain", F.udf(lambda found: longest_chain(found), "n int, same boolean")("places")).filter(enough(F.col("chain.n")))
-    return chained.select(*place, F.least(F.lit(1.0), F.col("chain.n") / F.col("n_windows")).alias("share"), "passage_words", (~F.col("chain.same")).alias("changed"))
+    return chained.select(*place, F.least(F.lit(1.0), F.col("chain.n") / F.col("n_windows")).alias("share"), "passage_words", (~F.col("chain.same")).alias("changed"), "n_words")
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, unchanged."""
-    found = contaminated(docs, items).select(F.col("row_key").alias("found_key")).distinct()
-    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("found_key"), "left_anti")
+    """The rows of ``docs`` that hold no benchmark item, unchanged. An item of one word says nothing
+    about where a document comes from: no document is dropped for it."""
+    key = unused_name(docs, "row_key")
+    found = materialize(contaminated(docs, items).filter("n_words > 1").select(F.col("row_key").alias(key)).distinct(), "found")
+    near, clean = split_by_keys(docs.withColumn(key, F.xxhash64("doc_id", "text")), key, found)
+    return clean.select(*docs.columns).unionByName(near.join(found, key, "left_anti").select(*docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

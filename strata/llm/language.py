@@ -69,9 +69,10 @@ class LanguageModel:
         return total / np.maximum(len(SIZES) * np.diff(starts), 1)[:, None] + self.bias
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Each text's language and its calibrated probability; ``und`` and 0 without a letter."""
+        """Each text's language and its calibrated probability; ``und`` and 0 without a letter,
+        or if the model knows no language."""
         chances = softmax(self.logits(texts) / self.temperature)
-        letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & (self.names != [UNKNOWN])
         best = chances.argmax(axis=1)
         return [self.names[k] if ok else UNKNOWN for k, ok in zip(best, letters)], np.where(letters, chances.max(axis=1), 0.0)
 
@@ -82,10 +83,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 0.5) -> LanguageModel:
-    """A model fitted on nine tenths of the rows and calibrated on the rest."""
+    """A model fitted on nine tenths of the rows and calibrated on the rest. Without any row, it
+    answers ``und`` with score 0 for every text."""
     names = sorted(set(languages))
     if not names:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.1, (BUCKETS, DEPTH)).astype(np.float32)
     out, bias = np.zeros((DEPTH, len(names))), np.zeros(len(names))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.sample import fold, some_rows
-from strata.llm.texts import map_texts, utf8
+from strata.llm.texts import map_texts, unused_name, utf8
 from strata.plans.common import read_table
 
 FOLDS, HELD_OUT = 3, 1
@@ -122,19 +122,19 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Networ
     return train(data["text"].fillna("").tolist(), data["quality"].to_numpy(np.float32))
 
 
-def quality_scores(docs: DataFrame, network: Network, keep: list[str]) -> DataFrame:
-    """``keep`` columns of every row and ``quality_score``; null and empty texts get the score
+def quality_scores(docs: DataFrame, network: Network, keep: list[str], name: str = "quality_score") -> DataFrame:
+    """``keep`` columns of every row and their score as ``name``; null and empty texts get the score
     of an empty chunk."""
     model = docs.sparkSession.sparkContext.broadcast(network)
-    return map_texts(docs, keep, "quality_score double", lambda: lambda texts: [pa.array(model.value.scores(texts), pa.float64())])
+    return map_texts(docs, keep, f"{name} double", lambda: lambda texts: [pa.array(model.value.scores(texts), pa.float64())])
 
 
 def keep_good(docs: DataFrame, network: Network, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score ``least`` or more, unchanged."""
     kept = [c for c in docs.columns if c != "text"]
-    whole = docs.select(*kept, F.col("text").alias("scored_text"), "text")
-    scored = quality_scores(whole, network, [*kept, "scored_text"])
-    return scored.filter(F.col("quality_score") >= least).withColumnRenamed("scored_text", "text").select(*docs.columns)
+    whole, score = unused_name(docs, "whole_text"), unused_name(docs, "quality_score")
+    scored = quality_scores(docs.select(*kept, F.col("text").alias(whole), "text"), network, [*kept, whole], score)
+    return scored.filter(F.col(score) >= least).withColumnRenamed(whole, "text").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.texts import map_texts, utf8
+from strata.llm.texts import map_texts, unused_name, utf8
 from strata.plans.common import read_table
 
 
@@ -204,11 +204,11 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", rules=RULES) -> Data
         return redact
 
     # The original text travels beside the redacted one, so that null texts stay null.
-    kept = [c for c in docs.columns if c != "text"]
-    both = map_texts(docs.select(*kept, F.col("text").alias("text_before_redaction"), "text"), [*kept, "text_before_redaction"], "text string", start)
-    out = both.withColumn("text", F.coalesce("text", "text_before_redaction"))
+    kept, before = [c for c in docs.columns if c != "text"], unused_name(docs, "text_before")
+    both = map_texts(docs.select(*kept, F.col("text").alias(before), "text"), [*kept, before], "text string", start)
+    out = both.withColumn("text", F.coalesce("text", before))
     if "n_chars" in kept:
-        changed = ~F.col("text").eqNullSafe(F.col("text_before_redaction"))
+        changed = ~F.col("text").eqNullSafe(F.col(before))
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
 
