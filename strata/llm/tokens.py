@@ -19,7 +19,7 @@ from pathlib import Path
 _CONTROL_SPACES = re.compile("[\x1c-\x1f]")
 _PIECES = re.compile(r"\s*\S+|\s+")
 #: Remembered pieces per worker; beyond it, only those of the texts at hand stay.
-MEMORY = 1_200_000
+MEMORY = 600_000
 _LONG_PIECE = 64
 #: Letters whose lower case depends on the program or the context.
 _ODD_CASE = re.compile("[\u0130\u03a3]")
