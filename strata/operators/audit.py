@@ -73,6 +73,7 @@ def history_rows(
     source: Column | None = None,
     rejected: Column | None = None,
     duplicate: Column | None = None,
+    deleted: Column | None = None,
 ) -> DataFrame:
     """Run-history rows from a reconciliation frame (``records_read``/``records_loaded``
     or ``records_total``/``records_succeeded``, ``load_status``, optional ``file_path``)."""
@@ -94,7 +95,7 @@ def history_rows(
         total.cast("long").alias("records_total"),
         ok.cast("long").alias("records_succeeded"),
         (rejected if rejected is not None else zero).cast("long").alias("records_rejected"),
-        zero.alias("records_deleted"),
+        (deleted if deleted is not None else zero).cast("long").alias("records_deleted"),
         (duplicate if duplicate is not None else zero).cast("long").alias("records_duplicate"),
         F.col("load_status"),
         F.lit(ctx.intervention_reason).cast("string").alias("manual_intervention_reason"),

@@ -4,7 +4,7 @@ Each job takes a spec dict, a ``RunContext`` and a ``Warehouse``:
 
 ``source``       ``{type: file, properties: {source_path, format, extension, options,
                  discover: {type: date_hierarchy, last_n_days, end_date}, multi_split,
-                 columns, layout, record_length, copybooks, schema, holds}}`` or ``{type: table, table}``
+                 columns, large_files, layout, record_length, copybooks, schema, holds}}`` or ``{type: table, table}``
 ``transform``    silver: ``with_columns``, ``standardize``, quality checks, ``casts``,
                  ``derive``, ``filters``, ``select``, ``steps`` (in that order); gold: ``filters``,
                  ``with_columns``, ``aggregations: {group_by, metrics, global}``
@@ -12,6 +12,7 @@ Each job takes a spec dict, a ``RunContext`` and a ``Warehouse``:
 ``security``     ``{masking: [...]}``, applied before any write
 ``destination``  ``{table, mode: append|overwrite|merge, merge_condition | merge_keys}``
 
+``large_files`` has delimited files with given ``columns`` read by several tasks each.
 ``pipeline``/``target``/``merge_keys`` spellings are accepted too. Every run appends
 run-history rows; a failure also appends one error record and is re-raised.
 """
@@ -32,6 +33,7 @@ from strata.operators import audit, columns, masking, quality
 from strata.operators.aggregate import dedup_rows, group_aggregate, union_by_name
 from strata.operators.ebcdic import ACCOUNT_MASTER_LAYOUT, ACCOUNT_MASTER_RECORD_LENGTH, Field, decode_copybook, decode_records
 from strata.sources import files as src
+from strata.sources.large_csv import scan_large_csv
 from strata.sources.records import read_bytes, read_records, read_varying_records
 from strata.sources.split_csv import header_mode, read_split_csv
 from strata.sinks.tables import Warehouse
@@ -125,6 +127,9 @@ def read_source_files(spark: SparkSession, props: Mapping, paths: Sequence[str],
     if fmt in ("csv", "delimited"):
         split = props.get("multi_split", (props.get("discover") or {}).get("multi_split", True))
         enabled = split.get("enabled", True) if isinstance(split, Mapping) else bool(split)
+        if props.get("large_files") and columns_ is not None:
+            return columns.sanitize_column_names(scan_large_csv(
+                props["_manifest"], columns_, str(options.get("header", "")).lower() == "true", options.get("sep", ","), landing))
         if columns_ is not None or str(options.get("header", "")).lower() == "false":
             df = src.scan_csv(spark, paths, {**options, "header": "false"}, landing=landing, columns=columns_)
         elif enabled:

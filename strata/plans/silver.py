@@ -216,11 +216,11 @@ GOLD_DAILY_MERCHANT_SUMMARY_SQL = GOLD_DAILY_MERCHANT_SUMMARY_SQL_TEMPLATE.repla
 GROUP = ("txn_date", "merchant_id", "currency")
 
 
-def _same_group(left: str, right: str) -> str:
+def same_group(left: str, right: str) -> str:
     return " AND ".join(f"{left}.`{c}` <=> {right}.`{c}`" for c in GROUP)
 
 
-def refresh_gold(spark: SparkSession, silver: DataFrame, late: DataFrame, wh: Warehouse) -> DataFrame:
+def refresh_gold(spark: SparkSession, silver: DataFrame, late: DataFrame, wh: Warehouse, ctx: RunContext = RUN) -> DataFrame:
     """Restates the groups of the daily summary that ``late`` rows touch, from all rows of
     ``silver`` (late ones included), and merges them into the gold table. Returns the touched
     groups as they now stand; other groups keep their rows."""
@@ -228,12 +228,12 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, late: DataFrame, wh: Wa
     from strata.operators.columns import filter_rows
 
     spec = gold_spec(mode="merge")
-    spec["destination"]["merge_condition"] = _same_group("tgt", "src")
+    spec["destination"]["merge_condition"] = same_group("tgt", "src")
     counted = filter_rows(late, spec["transform"]["filters"])
     touched = materialize(counted.select(F.to_date("txn_time").alias("txn_date"), *GROUP[1:]).distinct(), "touched-groups")
     dated = silver.withColumn("txn_date", F.to_date("txn_time"))
-    run_gold(spark, spec, RUN, wh, source=dated.alias("s").join(touched.alias("t"), F.expr(_same_group("s", "t")), "left_semi"))
-    return wh.read(GOLD_TABLE).alias("g").join(touched.alias("t"), F.expr(_same_group("g", "t")), "left_semi")
+    run_gold(spark, spec, ctx, wh, source=dated.alias("s").join(touched.alias("t"), F.expr(same_group("s", "t")), "left_semi"))
+    return wh.read(GOLD_TABLE).alias("g").join(touched.alias("t"), F.expr(same_group("g", "t")), "left_semi")
 
 
 def gold_refresh_late_files(spark, tables, split: dt.date = dt.date(2024, 2, 15), repeat_second: bool = False):
@@ -249,7 +249,7 @@ def gold_refresh_late_files(spark, tables, split: dt.date = dt.date(2024, 2, 15)
     after = refresh_gold(spark, silver, silver.filter(~early), wh)
     if repeat_second:
         after = refresh_gold(spark, silver, silver.filter(~early), wh)
-    pairs = after.alias("a").join(before.alias("b"), F.expr(_same_group("a", "b")), "left")
+    pairs = after.alias("a").join(before.alias("b"), F.expr(same_group("a", "b")), "left")
     values = [F.col(f"{side}.{c}").alias(c + end) for c in ("txn_count", "total_amount", "accounts")
               for side, end in (("b", "_before"), ("a", ""))]
     return pairs.select(*[F.col(f"a.{c}") for c in GROUP], *values)

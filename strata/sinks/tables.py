@@ -96,6 +96,11 @@ class Warehouse:
         if not self.exists(name):
             self._create(df, name)
             return
+        self._aligned(df, name, evolve).write.mode("append").parquet(self.location(name))
+        self.spark.catalog.refreshTable(self.ident(name))
+
+    def _aligned(self, df: DataFrame, name: str, evolve: bool = True) -> DataFrame:
+        """``df`` with the columns of the table, which is widened by new ones."""
         table = self.read(name)
         have = {f.name: f.dataType for f in table.schema.fields}
         new = [f for f in df.schema.fields if f.name not in have]
@@ -105,10 +110,35 @@ class Warehouse:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
             self.spark.sql(f"ALTER TABLE {self.ident(name)} ADD COLUMNS ({cols})")
             have.update({f.name: f.dataType for f in new})
-        aligned = df.select(*[
+        return df.select(*[
             (q(c).cast(t) if c in df.columns else F.lit(None).cast(t)).alias(c) for c, t in have.items()
         ])
-        aligned.write.mode("append").parquet(self.location(name))
+
+    def _create_parted(self, df: DataFrame, name: str) -> None:
+        self._ensure_db(name)
+        (df.limit(0).withColumn(PART, F.lit("none")).write.format("parquet").partitionBy(PART)
+         .option("path", self._new_location(name)).saveAsTable(self.ident(name)))
+
+    def parts(self, name: str) -> set[str]:
+        """The parts of a table stored in parts, from the catalog alone."""
+        return {r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {self.ident(name)}").collect()}
+
+    def read_parts(self, name: str, start: str) -> DataFrame:
+        """The parts whose names begin with ``start``; no file of another part is opened."""
+        return self.spark.table(self.ident(name)).filter(F.col(PART).startswith(start)).drop(PART)
+
+    def append_part(self, df: DataFrame, name: str, part: str) -> None:
+        """Appends a batch as a part of its own. It is written aside and then added to the table
+        in one step, so readers see all of it or nothing, and a stopped write leaves no rows."""
+        if not self.exists(name):
+            self._create_parted(df, name)
+        loc = self._new_location(name)
+        self._aligned(df, name).write.parquet(loc)
+        self.spark.sql(f"ALTER TABLE {self.ident(name)} ADD PARTITION ({PART} = '{part}') LOCATION '{loc}'")
+        self.spark.catalog.refreshTable(self.ident(name))
+
+    def drop_part(self, name: str, part: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.ident(name)} DROP IF EXISTS PARTITION ({PART} = '{part}')")
         self.spark.catalog.refreshTable(self.ident(name))
 
     def replace(self, df: DataFrame, name: str) -> None:
@@ -170,16 +200,14 @@ class Warehouse:
         if not touched:
             return
         if not self.exists(name):
-            self._ensure_db(name)
-            (source.limit(0).write.format("parquet").partitionBy(PART).option("path", self._new_location(name))
-             .saveAsTable(self.ident(name)))
+            self._create_parted(source.drop(PART), name)
         table = self.spark.table(self.ident(name))
         same_key = " AND ".join(f"tgt.`{k}` <=> src.`{k}`" for k in (PART, *keys))
         kept = (table.filter(F.col(PART).isin(touched)).alias("tgt")
                 .join(source.alias("src"), F.expr(same_key), "left_anti"))
         loc = self._new_location(name)
         kept.unionByName(source).hint("rebalance", PART).write.partitionBy(PART).parquet(loc)
-        known = {r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {self.ident(name)}").collect()}
+        known = self.parts(name)
         for value in touched:
             spec = f"PARTITION ({PART} = '{value}')"
             change = f"{spec} SET LOCATION" if value in known else f"ADD {spec} LOCATION"
