@@ -28,6 +28,8 @@ LEAST_SHARE = 0.5
 PASSAGE_WORDS = 13
 #: Words that may be put in or left out at one place of an item.
 GAP_WORDS = 25
+#: Text that is cut into windows at once: each byte takes about a hundred while it is.
+SLICE_BYTES = 1 << 20
 #: Slots of a filter that tells most document windows from the items' ones.
 FILTER_BITS = 24
 
@@ -148,7 +150,7 @@ def _windows(rows: DataFrame, keep: list[str], wanted=None, short: list[int] | N
 
         return cut
 
-    found = map_texts(rows, keep, _WINDOW_SCHEMA, start)
+    found = map_texts(rows, keep, _WINDOW_SCHEMA, start, SLICE_BYTES)
     return found.select(*keep, "n_words", "n_windows", F.inline("windows"))
 
 

@@ -9,7 +9,8 @@ from xxhash import xxh3_64_intdigest
 
 _WORD = re.compile(r"\w+")
 _FACTOR = 0x9E3779B97F4A7C15
-MEMORY = 600_000
+#: Words that a worker remembers; beyond it, memory is emptied.
+MEMORY = 250_000
 
 
 def number(word: str) -> int:

@@ -17,7 +17,7 @@ from strata.context import ship_library
 SLICE_BYTES = 4 << 20
 
 
-def map_texts(docs: DataFrame, keep: list[str], schema: str, start: Callable) -> DataFrame:
+def map_texts(docs: DataFrame, keep: list[str], schema: str, start: Callable, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``keep`` columns of every row plus columns computed from its whole ``text``.
 
     ``start()`` runs once per task and returns a function from an Arrow array of texts (a
@@ -33,7 +33,7 @@ def map_texts(docs: DataFrame, keep: list[str], schema: str, start: Callable) ->
         work = start()
         for batch in batches:
             texts = pc.fill_null(batch.column(len(keep)), "").cast(pa.large_string())
-            for first, n in slices(texts):
+            for first, n in slices(texts, slice_bytes):
                 kept = [batch.column(i).slice(first, n) for i in range(len(keep))]
                 made = [a if isinstance(a, pa.Array) else pa.array(a) for a in work(texts.slice(first, n))]
                 yield pa.RecordBatch.from_arrays(kept + made, names)
