@@ -56,6 +56,13 @@ def check_single_match(target: DataFrame, joined_matched: DataFrame, target_cols
         raise MergeCardinalityError("several source rows match one target row")
 
 
+def inserted_rows(target: DataFrame, source: DataFrame, condition: str, insert: Mapping[str, str] | str) -> DataFrame:
+    """The rows that a merge adds for source rows without a match."""
+    ins = _expr_map(insert, target.columns, source.columns)
+    unmatched = source.alias("src").join(target.alias("tgt"), F.expr(condition), "left_anti")
+    return unmatched.select(*[ins.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in target.schema.fields])
+
+
 def merge_frames(
     target: DataFrame,
     source: DataFrame,
@@ -80,9 +87,7 @@ def merge_frames(
     if not update:
         if not insert:
             return target
-        unmatched = source.alias("src").join(target.alias("tgt"), F.expr(condition), "left_anti")
-        new_rows = unmatched.select(*[ins.get(c, F.lit(None)).cast(types[c]).alias(c) for c in cols])
-        return target.unionByName(new_rows)
+        return target.unionByName(inserted_rows(target, source, condition, insert))
     t = target.withColumn("__t", F.lit(True)).alias("tgt")
     s = source.withColumn("__s", F.lit(True)).alias("src")
     joined = t.join(s, F.expr(condition), "full_outer")

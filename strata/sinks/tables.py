@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.columns import q
-from strata.operators.merge import ALL, merge_frames
+from strata.operators.merge import ALL, inserted_rows, merge_frames
 
 MODES = ("append", "overwrite", "merge")
 #: Partition column of tables that ``upsert_parts`` keeps; ``read`` leaves it out.
@@ -170,7 +170,8 @@ class Warehouse:
         keys: Sequence[str] | None = None,
         create_missing: bool = True,
     ) -> None:
-        """``MERGE INTO name USING source ON condition`` as a rewrite of the table.
+        """``MERGE INTO name USING source ON condition`` as a rewrite of the table, or as an
+        append if it only inserts.
 
         An empty source changes nothing. A missing target is created from the source, without
         rows if the merge inserts none. The
@@ -185,6 +186,9 @@ class Warehouse:
         source = self._stage(source, name)
         if source.isEmpty():
             return
+        if insert and not update:  # existing rows stay as they are, and so do their files
+            self.append(inserted_rows(self.read(name), source, condition, insert), name)
+            return
         merged = merge_frames(self.read(name), source, condition, update, insert, update_condition, keys)
         self.replace(merged, name)
 
@@ -208,10 +212,12 @@ class Warehouse:
         loc = self._new_location(name)
         kept.unionByName(source).hint("rebalance", PART).write.partitionBy(PART).parquet(loc)
         known = self.parts(name)
-        for value in touched:
-            spec = f"PARTITION ({PART} = '{value}')"
-            change = f"{spec} SET LOCATION" if value in known else f"ADD {spec} LOCATION"
-            self.spark.sql(f"ALTER TABLE {self.ident(name)} {change} '{loc}/{PART}={value}'")
+        place = lambda value: f"LOCATION '{loc}/{PART}={value}'"
+        new = " ".join(f"PARTITION ({PART} = '{v}') {place(v)}" for v in touched if v not in known)
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.ident(name)} ADD {new}")
+        for value in known.intersection(touched):
+            self.spark.sql(f"ALTER TABLE {self.ident(name)} PARTITION ({PART} = '{value}') SET {place(value)}")
         self.spark.catalog.refreshTable(self.ident(name))
 
     def write(self, df: DataFrame, name: str, mode: str = "append", merge_condition: str | None = None,
