@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.context import RunContext
 from strata.operators import quality
 from strata.operators.masking import CARD_NUMBER_MASK
+from strata.plans import incremental
 from strata.plans.incremental import TRACKER, incremental_load
 from strata.plans.pipelines import EXCEPTION_TABLE, run_silver
 from strata.plans.registry import pending
@@ -66,6 +68,14 @@ def test_incremental_load_of_parts_and_a_broken_feed(spark, feeds):
     assert [r.file_name for r in again] == ["odd.bin"]
 
 
+def test_tables_are_loaded_side_by_side(spark, feeds, monkeypatch):
+    registry, landed, landing = feeds
+    both, read = threading.Barrier(2), incremental.read_feed_files
+    monkeypatch.setattr(incremental, "read_feed_files", lambda *a: both.wait(30) is not None and read(*a))
+    rows = incremental_load(spark, Warehouse.scratch(spark, "side_by_side"), registry, landed, landing, RUN, {"as_of": DAY}).collect()
+    assert sorted((r.file_name, r.load_status, r.row_count) for r in rows) == [("odd.bin", "FAILED", None), ("txn_1.csv", "SUCCESS", 2), ("txn_2.csv", "SUCCESS", 2)]
+
+
 def test_bad_files_do_not_stop_the_others(spark, tmp_path):
     files = {"a_1.csv": 'v,k\n"x\ny, ""z""",1\n', "a_2.csv": "b,2\n", "b_2.csv": "3,c\n", "c.csv": "k,w\n4,d\n", "d.csv": "k,v\n5,e\n6\n",
              "e.csv": "", "f.csv": "k,v\n", "g.csv": "k,v\n7,g,h\n"}
