@@ -269,3 +269,8 @@ def test_exception_records_by_rule_matches_annotations(spark, tables):
                 want[(i.name, sev)][1].add(r.file_path)
     got = {(r.rule_name, r.severity): (r.quarantined_rows, r.files) for r in silver.exception_records_by_rule(spark, tables).collect()}
     assert got == {k: (n, len(f)) for k, (n, f) in want.items()}
+
+
+def test_distinct_counts_hold_only_ids_of_several_files(spark, small_tables):
+    plan = transactions.duplicate_txn_across_files(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.partition("Expand")[2]  # rows are multiplied for the counts after most ids are gone
