@@ -164,6 +164,20 @@ def test_merge_null_keys_never_match(spark):
     assert sorted(got, key=str) == sorted([(None, "a"), (1, "Y"), (None, "X")], key=str)
 
 
+def test_theta_merge_checks_matches_by_row(spark):
+    on = "tgt.id = src.id AND src.t > tgt.t"
+    tgt = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (2, 9, "b")], "id int, t int, v string")
+    once = spark.createDataFrame([(1, 6, "A"), (2, 1, "old"), (2, 2, "older")], "id int, t int, v string")
+    got = sorted(tuple(r) for r in merge_frames(tgt, once, on, update="*", insert="*").collect())
+    assert got == [(1, 6, "A"), (1, 6, "A"), (2, 1, "old"), (2, 2, "older"), (2, 9, "b")]
+    twice = spark.createDataFrame([(1, 6, "A"), (1, 7, "B")], "id int, t int, v string")
+    with pytest.raises(MergeCardinalityError):
+        merge_frames(tgt, twice, on, update="*", insert="*")
+    # A value that can't be grouped is no obstacle: the check leaves other columns alone.
+    mapped = [f.withColumn("m", F.create_map(F.lit("k"), "v")) for f in (tgt, once)]
+    assert merge_frames(*mapped, on, update="*", insert="*").count() == 5
+
+
 def test_merge_insert_only_and_update_if(spark):
     tgt = spark.createDataFrame([(1, "a", "s")], "id int, v string, w string")
     src_ = spark.createDataFrame([(1, "b", "t"), (2, "c", "u")], "id int, v string, w string")
