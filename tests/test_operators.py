@@ -125,6 +125,14 @@ def test_dedup_by_key_order_and_hot_key(spark):
     assert low == [("k1", 1, "a"), ("k2", 2, "c")]
 
 
+def test_dedup_by_key_sends_keys_once(spark):
+    df = spark.createDataFrame([(None, "x", 2), (None, "x", 1), ("k", None, 3)], "k string, l string, v int")
+    best = aggregate.dedup_by_key(df, ["k", "l"], [F.col("v")], pick="min")
+    assert best.columns == df.columns and sorted((tuple(r) for r in best.collect()), key=str) == [("k", None, 3), (None, "x", 1)]
+    packed = best._jdf.queryExecution().analyzed().toString().partition("struct(")[2].partition(")")[0]
+    assert packed.count("__r") == 1
+
+
 def test_dedup_count_with_nulls(spark):
     df = spark.createDataFrame([("f", None), ("f", None), ("f", "x"), ("g", "y")], "g string, v string")
     got = {r.grp: (r.rows_before, r.rows_after, r.rows_removed) for r in aggregate.dedup_count(df, "g", "grp").collect()}
