@@ -188,6 +188,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", rules=RULES) -> Data
     to date. All rows stay; a text without secrets, or a null one, stays as it is."""
 
     def hide(text: str, spans: list) -> str:
+        if not spans:
+            return text
         parts, done = [], 0
         for a, _, b in spans:
             if b > done:
@@ -199,17 +201,17 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", rules=RULES) -> Data
         find = finder(rules)
 
         def redact(texts: pa.Array) -> list:
-            return [pa.array([hide(t, s) if s else None for t, s in zip(texts.to_pylist(), find(texts))], pa.string())]
+            found = find(texts)
+            return [pa.array([hide(t, s) for t, s in zip(texts.to_pylist(), found)], pa.string()), pa.array([bool(s) for s in found])]
 
         return redact
 
-    # The original text travels beside the redacted one, so that null texts stay null.
-    kept, before = [c for c in docs.columns if c != "text"], unused_name(docs, "text_before")
-    both = map_texts(docs.select(*kept, F.col("text").alias(before), "text"), [*kept, before], "text string", start)
-    out = both.withColumn("text", F.coalesce("text", before))
+    # Tasks hold each text once: two flags tell which were null, and which have changed.
+    kept, null, changed = [c for c in docs.columns if c != "text"], unused_name(docs, "was_null"), unused_name(docs, "redacted")
+    flagged = docs.select(*kept, F.col("text").isNull().alias(null), "text")
+    out = map_texts(flagged, [*kept, null], f"text string, {changed} boolean", start).withColumn("text", F.when(~F.col(null), F.col("text")))
     if "n_chars" in kept:
-        changed = ~F.col("text").eqNullSafe(F.col(before))
-        out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.col(changed), F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
 
 

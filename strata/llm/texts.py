@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from strata.context import ship_library
 
 #: Bytes of text that one step inside a task works on; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def map_texts(docs: DataFrame, keep: list[str], schema: str, start: Callable, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -37,6 +37,8 @@ def map_texts(docs: DataFrame, keep: list[str], schema: str, start: Callable, sl
                 kept = [batch.column(i).slice(first, n) for i in range(len(keep))]
                 made = [a if isinstance(a, pa.Array) else pa.array(a) for a in work(texts.slice(first, n))]
                 yield pa.RecordBatch.from_arrays(kept + made, names)
+        batch = texts = kept = made = None
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
 
     return rows.mapInArrow(run, out)
 
