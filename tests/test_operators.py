@@ -164,14 +164,6 @@ def test_upsert_and_cardinality(spark):
         upsert_by_keys(tgt, dup, ["id"])
 
 
-def test_merge_null_keys_never_match(spark):
-    tgt = spark.createDataFrame([(None, "a"), (1, "b")], "id int, v string")
-    src_ = spark.createDataFrame([(None, "X"), (1, "Y")], "id int, v string")
-    got = sorted((tuple(r) for r in merge_frames(tgt, src_, "tgt.id = src.id", update="*", insert="*").collect()),
-                 key=str)
-    assert sorted(got, key=str) == sorted([(None, "a"), (1, "Y"), (None, "X")], key=str)
-
-
 def test_theta_merge_checks_matches_by_row(spark):
     on = "tgt.id = src.id AND src.t > tgt.t"
     tgt = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (2, 9, "b")], "id int, t int, v string")
@@ -186,6 +178,14 @@ def test_theta_merge_checks_matches_by_row(spark):
     assert merge_frames(*mapped, on, update="*", insert="*").count() == 5
 
 
+def test_merge_null_keys_never_match(spark):
+    tgt = spark.createDataFrame([(None, "a"), (1, "b")], "id int, v string")
+    src_ = spark.createDataFrame([(None, "X"), (1, "Y")], "id int, v string")
+    got = sorted((tuple(r) for r in merge_frames(tgt, src_, "tgt.id = src.id", update="*", insert="*").collect()),
+                 key=str)
+    assert sorted(got, key=str) == sorted([(None, "a"), (1, "Y"), (None, "X")], key=str)
+
+
 def test_merge_insert_only_and_update_if(spark):
     tgt = spark.createDataFrame([(1, "a", "s")], "id int, v string, w string")
     src_ = spark.createDataFrame([(1, "b", "t"), (2, "c", "u")], "id int, v string, w string")
@@ -236,6 +236,19 @@ def test_quality_checks_each_kind(spark):
     assert names["abc"] == (["r5"], [])
 
 
+def test_repeats_within_a_scope_shuffle_only_rows_that_may_repeat(spark):
+    rows = [("f", "a"), ("f", "a"), ("g", "a"), ("f", "b"), ("g", "c"), ("g", "c"), ("f", None), ("f", None)]
+    df = spark.createDataFrame(rows, "s string, k string")
+    flagged = quality.flag_repeats(df, "k", "again", ["s"])
+    assert sorted(((r.s, r.k or "", r.again) for r in flagged.collect())) == [
+        ("f", "", False), ("f", "", False), ("f", "a", True), ("f", "a", True), ("f", "b", False), ("g", "a", False), ("g", "c", True), ("g", "c", True)]
+    only = quality.flag_repeats(df, "k", "again", ["s"], F.col("s") == "f").filter("s = 'f' AND again")
+    assert [r.k for r in only.collect()] == ["a", "a"]
+    # Rows without a repeated key reach the result through a broadcast join alone.
+    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftAnti") == 1 and "LeftOuter" not in plan
+
+
 def test_quality_summaries(spark):
     df = spark.createDataFrame([("1", "A"), ("2", "Z"), (None, "Z")], "id string, code string")
     ann = quality.dq_annotate(df, _rules())
