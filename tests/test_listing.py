@@ -1,10 +1,11 @@
-"""Scans of many small files."""
+"""Scans and streams of many small files."""
 
 from __future__ import annotations
 
 import pytest
 
 from strata.sources.files import scan_csv
+from strata.streaming import jobs
 
 FILES = 80
 
@@ -28,3 +29,10 @@ def test_scan_lists_files_in_few_tasks(spark, folder):
     found = scan_csv(spark, [str(folder / "in" / f"{k}.csv") for k in range(FILES)], {"header": "false"}, columns=["key", "memo"])
     assert 0 < most_tasks(spark, "list-scan") < FILES
     assert {(r.key, r.file_name) for r in found.collect()} == {(str(k), f"{k}.csv") for k in range(FILES)}
+
+
+def test_stream_lists_files_in_few_tasks(spark, folder):
+    rows = jobs.file_stream(spark, str(folder / "in"), "csv", "key string, memo string")
+    query = jobs.run_until_caught_up(rows, str(folder / "checkpoint"), str(folder / "out"))
+    assert 0 < most_tasks(spark, str(query.runId)) < FILES
+    assert spark.read.parquet(str(folder / "out")).count() == FILES
