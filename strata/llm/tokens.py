@@ -12,14 +12,13 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable
-from json import dumps, loads
 from pathlib import Path
 
 #: Characters that Python calls white space and Unicode (and the tokenizers) don't.
 _CONTROL_SPACES = re.compile("[\x1c-\x1f]")
 _PIECES = re.compile(r"\s*\S+|\s+")
-#: Remembered pieces per worker; beyond it, only those of the texts at hand stay.
-MEMORY = 600_000
+#: Remembered pieces per worker; beyond it, those that were met only once are forgotten.
+MEMORY = 400_000
 _LONG_PIECE = 64
 #: Letters whose lower case depends on the program or the context.
 _ODD_CASE = re.compile("[\u0130\u03a3]")
@@ -40,11 +39,19 @@ def load(json: str):
     return Tokenizer.from_str(json)
 
 
-def load_for_letters(json: str):
-    """A tokenizer for words that normalising and splitting wouldn't change: it does neither."""
-    parts = loads(json)
-    steps = parts["pre_tokenizer"].get("pretokenizers", [parts["pre_tokenizer"]])
-    return load(dumps({**parts, "normalizer": None, "pre_tokenizer": steps[-1]}))
+class LetterWords(dict):
+    """Ids of words that normalising and splitting wouldn't change, from the vocabulary's merges
+    alone: no other step of the tokenizer runs. As a dict, it holds how each letter is spelt there."""
+
+    def __init__(self, tokenizer):
+        self.merged, self.spell = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, letter: int) -> str:
+        found = self[letter] = "".join(part for part, _ in self.spell(chr(letter)))
+        return found
+
+    def ids(self, word: str) -> list[int]:
+        return [t.id for t in self.merged(word if word.isascii() else word.translate(self))]
 
 
 def _only_letters(word: str) -> bool:
@@ -75,17 +82,21 @@ class PieceMemory:
     values join with ``+``: a full stop or comma after a letter is a token boundary too, so
     a word is encoded once, whatever follows it. ``letters``, if given, encodes words of
     lower-case letters alone.
+
+    Most pieces of a corpus occur once. When memory is full, only those stay that other texts
+    held too since it was last full.
     """
 
-    def __init__(self, tokenizer, value: Callable, total: Callable, cut: Callable[[str], list[str]], letters=None):
-        self.letters = letters
+    def __init__(self, tokenizer, value: Callable, total: Callable, cut: Callable[[str], list[str]], letters: LetterWords | None = None):
+        self.letters, self.again = letters, set()
         self.tokenizer, self.value, self.total, self.cut, self.known = tokenizer, value, total, cut, {}
 
     def of(self, texts: list[str]) -> list:
         cut = [[t] if _CONTROL_SPACES.search(t) else self.cut(t) for t in texts]
         pieces = set().union(*cut)
-        if len(self.known) > MEMORY:  # frequent pieces are in these texts too, so they stay
-            self.known = {p: self.known[p] for p in pieces.intersection(self.known)}
+        self.again.update(pieces.intersection(self.known))
+        if len(self.known) > MEMORY:
+            self.known, self.again = {p: self.known[p] for p in self.again}, set()
         known, new = self.known, pieces.difference(self.known)
         self._learn(new)
         out = [self.total(map(known.__getitem__, own)) for own in cut]
@@ -98,12 +109,15 @@ class PieceMemory:
         plain = new.difference(marked)
         plain.update([p[:-1] for p in marked], [p[-1] for p in marked])
         plain.difference_update(self.known)
-        simple = {p for p in plain if _only_letters(p)} if self.letters else set()
-        for tokenizer, pieces in ((self.letters, list(simple)), (self.tokenizer, list(plain - simple))):
-            for first in range(0, len(pieces), 10_000):
-                some = pieces[first : first + 10_000]
-                found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                self.known.update(zip(some, [self.value(e.ids) for e in found]))
+        if self.letters is not None:
+            simple = [p for p in plain if _only_letters(p)]
+            self.known.update(zip(simple, map(self.value, map(self.letters.ids, simple))))
+            plain.difference_update(simple)
+        pieces = list(plain)
+        for first in range(0, len(pieces), 10_000):
+            some = pieces[first : first + 10_000]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, [self.value(e.ids) for e in found]))
         for piece in marked:
             self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
 
@@ -116,5 +130,6 @@ def remembered(key: str, json: str, *how: Callable, letters: bool = False) -> Pi
     vocabularies that drop case and white space."""
     found = _LOADED.get(key)
     if found is None or found[0] != json:
-        found = _LOADED[key] = (json, PieceMemory(load(json), *how, load_for_letters(json) if letters else None))
+        tokenizer = load(json)
+        found = _LOADED[key] = (json, PieceMemory(tokenizer, *how, LetterWords(tokenizer) if letters else None))
     return found[1]

@@ -167,6 +167,26 @@ def test_remembered_words_equal_whole_texts():
         assert [t for t, a, b in zip(texts, got, want) if a != b] == []
 
 
+def test_words_met_again_are_encoded_once(monkeypatch):
+    from strata.llm import tokens
+
+    monkeypatch.setattr(tokens, "MEMORY", 3)
+    library, made = tokens.load(tokens.tokenizer_json("word_bpe_49k.json")), []
+    memory = tokens.PieceMemory(library, lambda ids: made.append(ids) or tuple(ids), list, tokens.lower_words, tokens.LetterWords(library))
+    for text in ("one two", "one three four", "five", "one"):
+        memory.of([text])
+    assert len(made) == 5
+
+
+def test_letter_words_equal_the_library():
+    from strata.llm import tokens
+
+    library = tokens.load(tokens.tokenizer_json("word_bpe_49k.json"))
+    letters, words = tokens.LetterWords(library), [f"th{chr(c)}ing" for c in range(0x30000) if tokens._only_letters(f"th{chr(c)}ing")]
+    want = [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
+    assert [w for w, ids in zip(words, want) if letters.ids(w) != ids] == [] and len(words) > 50_000
+
+
 def test_quality_learns_from_bytes():
     good, bad = [prose(i, 60) for i in range(80)], [prose(i, 60).replace(" ", "### ") for i in range(80)]
     net = quality.train(good[:60] + bad[:60], np.array([1.0] * 60 + [0.0] * 60), rounds=250)
