@@ -25,20 +25,30 @@ WIDTH, DEPTH, FILTERS, CHUNK = 8, 6, 16, 256
 STEP = CHUNK - WIDTH + 1
 #: Labelled documents that training looks at, at most.
 TRAINING_ROWS = 4_000
-_CHUNKS_AT_ONCE = 512
+#: Chunks that are cut and scored together: their windows take about 50 kB each.
+_CHUNKS_AT_ONCE = 128
 
 
-def chunks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chunks of ``CHUNK`` bytes, padded with zeros, and the number of the text of each.
-    Every text has one at least."""
+def chunk_places(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each chunk begins, and the number of its text. Every text has one at least."""
     sizes = np.diff(starts)
     n = np.maximum(1, -(-(sizes - WIDTH + 1) // STEP))
     text = np.repeat(np.arange(len(sizes)), n)
     within = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-    first = starts[text] + within * STEP
+    return starts[text] + within * STEP, text
+
+
+def cut_chunks(padded: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``CHUNK`` bytes from each of ``first``, with zeros from ``end`` of its text on. ``padded``
+    are the bytes of all texts and one more."""
     at = first[:, None] + np.arange(CHUNK)
-    padded = np.append(data, np.uint8(0))
-    return np.where(at < starts[text + 1][:, None], padded[np.minimum(at, len(data))], 0), text
+    return np.where(at < end[:, None], padded[np.minimum(at, len(padded) - 1)], 0)
+
+
+def chunks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All chunks of some texts, and the number of the text of each."""
+    first, text = chunk_places(starts)
+    return cut_chunks(np.append(data, np.uint8(0)), first, starts[text + 1]), text
 
 
 @dataclass
@@ -57,17 +67,19 @@ class Network:
         windows = windows.reshape(-1, WIDTH * DEPTH)
         return windows, (windows @ self.filters).reshape(len(part), STEP, FILTERS)
 
-    def chunk_logits(self, cut: np.ndarray) -> np.ndarray:
-        out = [np.zeros(0, np.float32)]
-        for i in range(0, len(cut), _CHUNKS_AT_ONCE):
-            top = np.maximum(self.responses(cut[i : i + _CHUNKS_AT_ONCE])[1].max(axis=1) + self.shift, 0)
+    def chunk_logits(self, data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        out, padded = [np.zeros(0, np.float32)], np.append(data, np.uint8(0))
+        for i in range(0, len(first), _CHUNKS_AT_ONCE):
+            cut = cut_chunks(padded, first[i : i + _CHUNKS_AT_ONCE], end[i : i + _CHUNKS_AT_ONCE])
+            top = np.maximum(self.responses(cut)[1].max(axis=1) + self.shift, 0)
             out.append(top @ self.weights + self.bias)
         return np.concatenate(out)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of good quality for each text."""
-        cut, text = chunks(*utf8(texts))
-        mean = np.bincount(text, self.chunk_logits(cut), len(texts)) / np.maximum(np.bincount(text, minlength=len(texts)), 1)
+        data, starts = utf8(texts)
+        first, text = chunk_places(starts)
+        mean = np.bincount(text, self.chunk_logits(data, first, starts[text + 1]), len(texts)) / np.maximum(np.bincount(text, minlength=len(texts)), 1)
         return 1 / (1 + np.exp(-np.clip(mean, -30, 30)))
 
 

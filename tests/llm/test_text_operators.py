@@ -187,6 +187,18 @@ def test_letter_words_equal_the_library():
     assert [w for w, ids in zip(words, want) if letters.ids(w) != ids] == [] and len(words) > 50_000
 
 
+def test_quality_scores_need_little_memory():
+    import tracemalloc
+
+    net = quality.train([prose(1, 60), prose(2, 60).replace(" ", "#")], np.array([1.0, 0.0]), rounds=1)
+    texts = pa.array([prose(3, 300_000)], pa.large_string())
+    tracemalloc.start()
+    net.scores(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+
+
 def test_quality_learns_from_bytes():
     good, bad = [prose(i, 60) for i in range(80)], [prose(i, 60).replace(" ", "### ") for i in range(80)]
     net = quality.train(good[:60] + bad[:60], np.array([1.0] * 60 + [0.0] * 60), rounds=250)
