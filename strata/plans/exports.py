@@ -25,8 +25,9 @@ APPROVED_TXN_EXPORT = {
 
 
 def run_export(spark: SparkSession, spec: Mapping, source: DataFrame, path: str) -> DataFrame:
-    """Writes ``source`` after the spec's steps to the new folder ``path`` and reads it back."""
-    out = apply_steps(source, spec["transform"]["steps"])
+    """Writes the rows of ``source``, which are read from tables, to the new folder ``path`` after the
+    spec's steps, and reads them back."""
+    out = apply_steps(source, spec["transform"]["steps"], stored=True)
     sep = spec["destination"].get("sep", ",")
     write_delimited(out, path, sep)
     return read_delimited(spark, path, out.columns, sep)

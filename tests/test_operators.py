@@ -381,3 +381,18 @@ def test_glob_pattern_escapes_regex_characters(spark):
     for pat, want in pats.items():
         got = [r.n for r in df.filter(F.regexp_like("n", glob_to_regex(F.lit(pat)))).collect()]
         assert got == want
+
+
+def test_only_rows_that_may_repeat_are_compared(spark):
+    df = spark.range(20_000).selectExpr("id % 19900 AS k", "id % 2 = 0 AS even")
+    near, single = aggregate.part_repeats(df, [F.col("k")], F.col("even"))
+    repeated = set(range(0, 100, 2))
+    assert {r.k for r in near.collect()} == repeated and near.count() + single.count() == 20_000
+
+
+def test_stored_rows_lose_their_copies(spark):
+    rows = [(None, None, 0.0), (None, None, -0.0), ("a", None, 1.0), (None, "a", 1.0), ("a", None, 1.0), ("", None, float("nan")), ("", None, float("nan"))]
+    df = spark.createDataFrame(rows, "a string, b string, x double")
+    key = lambda rows: sorted(repr((r.a, r.b, r.x + 0.0)) for r in rows)
+    got = key(aggregate.dedup_stored_rows(df).collect())
+    assert len(got) == 4 and got == key(aggregate.dedup_rows(df).collect())
