@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.context import RunContext, materialize
+from strata.context import RunContext, materialize, side_by_side
 from strata.functions.parsing import txn_feed
 from strata.operators import audit
 from strata.operators.aggregate import group_aggregate, union_by_name
@@ -63,13 +63,15 @@ def erase_accounts(spark: SparkSession, wh: Warehouse, requests: DataFrame, ctx:
     silver = [silver_table(f) for f in TXN_FEEDS if wh.exists(silver_table(f))]
     all_silver = lambda: union_by_name([wh.read(t) for t in silver])
     lost = materialize(all_silver().join(accounts.withColumnRenamed("account_id", "of"), own == F.col("of"), "left_semi"), "erased")
-    for layer, name in (("bronze", bronze_table), ("silver", silver_table)):
-        for feed in TXN_FEEDS:
-            if wh.exists(name(feed)):
-                n, gone = _erase(wh, name(feed), own, accounts, F.lit(feed)).get(feed, (0, 0))
-                found.append((layer, feed, name(feed), n, gone, 0))
-    if wh.exists(EXCEPTION_TABLE):
-        by_table = _erase(wh, EXCEPTION_TABLE, F.trim(F.variant_get("exception_record", "$.account_id", "string")), accounts, F.col("source_table_path"))
+    held = F.trim(F.variant_get("exception_record", "$.account_id", "string"))
+    copies = [(layer, feed, name(feed)) for layer, name in (("bronze", bronze_table), ("silver", silver_table)) for feed in TXN_FEEDS if wh.exists(name(feed))]
+    work = [(table, own, accounts, F.lit(feed)) for _, feed, table in copies]
+    work += [(EXCEPTION_TABLE, held, accounts, F.col("source_table_path"))] if wh.exists(EXCEPTION_TABLE) else []
+    counts = side_by_side(lambda args: _erase(wh, *args), work)
+    for (layer, feed, table), by_feed in zip(copies, counts):
+        found.append((layer, feed, table, *by_feed.get(feed, (0, 0)), 0))
+    if len(counts) > len(copies):
+        by_table = counts[-1]
         found += [("exceptions", f, EXCEPTION_TABLE, *by_table[silver_table(f)], 0) for f in TXN_FEEDS if silver_table(f) in by_table]
     found.append(("gold", None, GOLD_TABLE, *_restate_gold(wh, lost, all_silver())))
     for layer in ("bronze", "silver", "gold"):
@@ -82,8 +84,7 @@ def erase_accounts(spark: SparkSession, wh: Warehouse, requests: DataFrame, ctx:
 def load_all_layers(spark: SparkSession, tables: str, name: str = "erasure") -> Warehouse:
     """Bronze, silver, exceptions and the daily summary of all transactions."""
     wh, txn = Warehouse.scratch(spark, name), read_table(spark, tables, "card_txn_raw")
-    for feed in TXN_FEEDS:
-        wh.append(txn.filter(txn_feed("file_path") == feed), bronze_table(feed))
+    side_by_side(lambda feed: wh.append(txn.filter(txn_feed("file_path") == feed), bronze_table(feed)), TXN_FEEDS)
     refine_feeds(spark, union_by_name([wh.read(bronze_table(f)) for f in TXN_FEEDS]), read_table(spark, tables, "quality_rules"), wh)
     run_gold(spark, gold_spec(), RUN, wh, source=union_by_name([wh.read(silver_table(f)) for f in TXN_FEEDS if wh.exists(silver_table(f))]))
     return wh
